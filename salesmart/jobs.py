@@ -11,6 +11,7 @@ under the cluster's shared checkpoint folder, in a sub-folder derived from
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,14 @@ from salesmart.operators import geography as G
 from salesmart.operators import overview as O
 from salesmart.operators import products as P
 from salesmart.operators import quality as Q
-from salesmart.operators.star import SalesModel
-from salesmart.sources import Sources, raw_row_counts
+from salesmart.operators.star import STAR_CTES, SalesModel
+from salesmart.plans import dashboard as D
+from salesmart.plans import warehouse as W
+from salesmart.plans.incremental import IncrementalFact
+from salesmart.sources import Sources, TableStore, default_store_root, raw_row_counts, shared_dir
+from salesmart.sources.raw import table_path
+from salesmart.sources.schemas import RAW_SCHEMAS
+from salesmart.streaming.monthly_revenue import monthly_revenue, start_monthly_revenue
 
 # The dashboard filter state the filtered reports are shown for: a
 # two-year period, one card type or no card, two countries, two statuses.
@@ -295,3 +302,105 @@ def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_gross_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.reconcile_gross_sales(model(spark, source_dir).mart("fct_sales_orders"))
+
+
+# Warehouse, serving and incremental jobs ------------------------------------
+
+def _store(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> TableStore:
+    return TableStore(spark, default_store_root(spark, source_dir, purpose))
+
+
+def _scratch_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A store of its own for one run, under the shared checkpoint folder."""
+    return TableStore(spark, f"{shared_dir(spark).rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex}")
+
+
+def _ensure_marts(spark: SparkSession, source_dir: str) -> TableStore:
+    store = _store(spark, source_dir)
+    missing = [n for n in W.MARTS if not store.exists(n)]
+    if missing:
+        W.write_marts(model(spark, source_dir), store, missing)
+    return store
+
+
+def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.publish_staging_views(model(spark, source_dir))
+
+
+def write_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.write_marts(model(spark, source_dir), _store(spark, source_dir))
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.WarehouseBuild(model(spark, source_dir), _store(spark, source_dir)).run()
+
+
+def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.warehouse_quality_report(model(spark, source_dir), _store(spark, source_dir))
+
+
+_CACHES: dict[str, D.MartQueryCache] = {}
+
+
+def query_marts_cached(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _ensure_marts(spark, source_dir)
+    cache = _CACHES.setdefault(store.root, D.MartQueryCache(store))
+    return cache.get()
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.dashboard_refresh(_ensure_marts(spark, source_dir), DASHBOARD_FILTER)
+
+
+# Yearly cut-offs at which the incremental merge is replayed.
+REPLAY_CUTOFFS = [dt.datetime(year, 1, 1) for year in range(2021, 2027)]
+
+
+def fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replays the order history through the incremental merge, one batch
+    per year of modification date, into a fresh store."""
+    src = Sources(spark, source_dir)
+    merge = IncrementalFact(_scratch_store(spark, "incremental"))
+    return merge.replay(src["salesorderheader"], src["salesorderdetail"], REPLAY_CUTOFFS)
+
+
+def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams every order line through the monthly revenue job and returns
+    the monthly totals once the stream has caught up."""
+    root = f"{shared_dir(spark).rstrip('/')}/salesmart/stream-{uuid.uuid4().hex}"
+    headers = Sources(spark, source_dir)["salesorderheader"]
+    query = start_monthly_revenue(spark, table_path(source_dir, "salesorderdetail"), headers, root)
+    query.awaitTermination()
+    return monthly_revenue(spark, root)
+
+
+# Reference SQL (DuckDB dialect) for the reports over the dashboard filter
+# state, for the row counts of the IO jobs and for the streaming totals.
+def _filtered_sql(body_sql: str) -> str:
+    body = body_sql[len(STAR_CTES):]
+    return (STAR_CTES.rstrip() + ",\nfiltered_lines AS (SELECT * FROM sales_lines WHERE"
+            + FL.FILTER_SALES_WHERE + ")\n" + body.replace("sales_lines", "filtered_lines"))
+
+
+def _counts_sql(names, label: str) -> str:
+    return STAR_CTES + " UNION ALL ".join(
+        f"SELECT '{n}' AS {label}, count(*) AS row_count FROM {n}" for n in names)
+
+
+FILTERED_SALES_KPIS_SQL = _filtered_sql(O.SALES_KPIS_SQL)
+FILTERED_MONTHLY_SALES_SQL = _filtered_sql(O.MONTHLY_SALES_SQL)
+FILTERED_CUSTOMER_RANKING_SQL = _filtered_sql(C.CUSTOMER_RANKING_SQL)
+FILTERED_GEO_SUMMARY_SQL = _filtered_sql(G.GEO_SUMMARY_SQL)
+FILTERED_PRODUCT_SUMMARY_SQL = _filtered_sql(P.PRODUCT_SUMMARY_SQL)
+READ_RAW_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in RAW_SCHEMAS)
+PUBLISH_STAGING_VIEWS_SQL = _counts_sql(W.STAGING, "view_name")
+WRITE_MARTS_SQL = _counts_sql(W.MARTS, "table_name")
+STREAMING_MONTHLY_REVENUE_SQL = STAR_CTES + """
+SELECT strftime(h.order_date, '%Y-%m') AS year_month,
+       CAST(sum(CAST(d.order_quantity * d.unit_price AS DECIMAL(38,4))) AS DECIMAL(38,4)) AS gross,
+       CAST(sum(CAST(CAST(d.order_quantity * d.unit_price AS DECIMAL(28,4))
+                     * CAST(1 - d.unit_price_discount AS DECIMAL(9,4)) AS DECIMAL(38,8))) AS DECIMAL(38,8)) AS net,
+       CAST(sum(d.order_quantity) AS BIGINT) AS quantity, count(DISTINCT h.pk_sales_order) AS orders
+FROM stg_sales_order_headers h JOIN stg_sales_order_details d ON h.pk_sales_order = d.fk_sales_order
+GROUP BY 1 ORDER BY 1"""

@@ -204,3 +204,74 @@ def _summarise(violations: DataFrame, uses, check_type: str, measure) -> DataFra
     return (declared.join(counts, ["table_name", "column_name"], "left")
             .select("table_name", "column_name", F.lit(check_type).alias("check_type"),
                     F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
+
+
+# Reference SQL (DuckDB dialect) for the checks, over the relations of
+# STAR_CTES and the raw tables.
+def _text_sql(column: str, table: str) -> str:
+    if table in ("stg_dates", "dim_dates") and column == "order_date":
+        return f"strftime({column}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({column} AS VARCHAR)"
+
+
+def _check_sql() -> dict[str, str]:
+    from salesmart.operators.star import STAR_CTES
+
+    not_null = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+        f"FROM {t}" for t, c in NOT_NULL_USES)
+    unique = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_text_sql(c, t)} AS value, count(*) AS occurrences "
+        f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for t, c in UNIQUE_USES)
+
+    def lit(v):
+        return "'" + v + "'" if isinstance(v, str) else ("true" if v is True else "false" if v is False else str(v))
+    accepted = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_text_sql(c, t)} AS value, count(*) AS occurrences "
+        f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(lit(v) for v in vals)}) GROUP BY {c}"
+        for t, c, vals in ACCEPTED_VALUES_USES)
+    relationship = " UNION ALL ".join(
+        f"SELECT '{ch}' AS table_name, '{c}' AS column_name, {_text_sql(c, ch)} AS value, count(*) AS orphan_rows "
+        f"FROM {ch} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL) GROUP BY {c}"
+        for ch, c, p, f in RELATIONSHIP_USES)
+    y = RECONCILIATION["year"]
+    reconcile = f"""
+        SELECT CAST({y} AS INTEGER) AS year, total, CAST({RECONCILIATION['expected']} AS DECIMAL(18,2)) AS expected,
+               CAST(total - CAST({RECONCILIATION['expected']} AS DECIMAL(18,2)) AS DECIMAL(38,4)) AS difference
+        FROM (SELECT CAST(COALESCE(sum(gross_total), 0) AS DECIMAL(38,4)) AS total FROM fct_sales_orders
+              WHERE order_date >= DATE '{y}-01-01' AND order_date < DATE '{y + 1}-01-01')
+        WHERE abs(total - CAST({RECONCILIATION['expected']} AS DECIMAL(18,2))) > {RECONCILIATION['tolerance']}"""
+
+    def uses_sql(pairs):
+        return " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name" for t, c in pairs)
+
+    report = f"""
+        SELECT table_name, column_name, 'not_null' AS check_type, CAST(null_rows AS BIGINT) AS failures
+        FROM ({not_null})
+        UNION ALL SELECT u.table_name, u.column_name, 'unique', CAST(count(v.value) AS BIGINT)
+        FROM ({uses_sql(UNIQUE_USES)}) u LEFT JOIN ({unique}) v USING (table_name, column_name)
+        GROUP BY 1, 2
+        UNION ALL SELECT u.table_name, u.column_name, 'accepted_values', CAST(count(v.value) AS BIGINT)
+        FROM ({uses_sql([(t, c) for t, c, _ in ACCEPTED_VALUES_USES])}) u
+        LEFT JOIN ({accepted}) v USING (table_name, column_name) GROUP BY 1, 2
+        UNION ALL SELECT u.table_name, u.column_name, 'relationships', CAST(COALESCE(sum(v.orphan_rows), 0) AS BIGINT)
+        FROM ({uses_sql([(t, c) for t, c, _, _ in RELATIONSHIP_USES])}) u
+        LEFT JOIN ({relationship}) v USING (table_name, column_name) GROUP BY 1, 2
+        UNION ALL SELECT 'fct_sales_orders', 'gross_total', 'reconciliation', (SELECT count(*) FROM ({reconcile}))"""
+    return {
+        "check_not_null": STAR_CTES + not_null,
+        "check_unique": STAR_CTES + unique,
+        "check_accepted_values": STAR_CTES + accepted,
+        "check_relationship": STAR_CTES + relationship,
+        "reconcile_gross_sales": STAR_CTES + reconcile,
+        "warehouse_quality_report": STAR_CTES + f"SELECT *, failures = 0 AS passed FROM ({report})",
+    }
+
+
+CHECK_SQL = _check_sql()
+CHECK_NOT_NULL_SQL = CHECK_SQL["check_not_null"]
+CHECK_UNIQUE_SQL = CHECK_SQL["check_unique"]
+CHECK_ACCEPTED_VALUES_SQL = CHECK_SQL["check_accepted_values"]
+CHECK_RELATIONSHIP_SQL = CHECK_SQL["check_relationship"]
+RECONCILE_GROSS_SALES_SQL = CHECK_SQL["reconcile_gross_sales"]
+WAREHOUSE_QUALITY_REPORT_SQL = CHECK_SQL["warehouse_quality_report"]

@@ -96,23 +96,29 @@ def city_ranking(lines: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), *keys, "gross", "orders", "quantity")
 
 
-def first_coordinates(geolocations: DataFrame, column: str) -> DataFrame:
-    """One lookup row per value of ``column``: the coordinates of its first
-    row by country, state, city, latitude and longitude.  An aggregation
+def first_coordinates(geolocations: DataFrame, levels=tuple(LEVELS)) -> DataFrame:
+    """One lookup row per (level, place): the coordinates of the place's
+    first row by country, state, city, latitude and longitude, so a state
+    or country takes the position of one of its cities.  An aggregation
     (partial before the shuffle), not a window, so a place with many rows
     never gathers in one task."""
+    pairs = ", ".join(f"'{lv}', {LEVELS[lv]}" for lv in levels)
     first = F.min(F.struct("country_name", "state_name", "city", "latitude", "longitude"))
-    return (geolocations.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("place")).agg(first.alias("f"))
-            .select("place", F.col("f.latitude").alias("latitude"), F.col("f.longitude").alias("longitude")))
+    return (geolocations
+            .selectExpr(f"stack({len(levels)}, {pairs}) AS (level, place)",
+                        "country_name", "state_name", "city", "latitude", "longitude")
+            .where(F.col("place").isNotNull())
+            .groupBy("level", "place").agg(first.alias("f"))
+            .select("level", "place", F.col("f.latitude").alias("latitude"),
+                    F.col("f.longitude").alias("longitude")))
 
 
-def geo_points(lines: DataFrame, geolocations: DataFrame, level: str = "city") -> DataFrame:
-    """Per-place gross, orders and items at ``level`` with the coordinates
-    of the lookup; places missing from the lookup drop out."""
-    summary = geo_summary(lines).where(F.col("level") == level)
-    lookup = first_coordinates(geolocations, LEVELS[level])
-    return (summary.join(lookup, "place", "inner")
+def geo_points(lines: DataFrame, geolocations: DataFrame, levels=tuple(LEVELS)) -> DataFrame:
+    """Per (level, place): gross, orders and items with the coordinates of
+    the lookup, for the revenue map; places missing from the lookup drop
+    out.  Both sides are keyed by (level, place), one row each."""
+    summary = geo_summary(lines).where(F.col("level").isin(list(levels)))
+    return (summary.join(first_coordinates(geolocations, levels), ["level", "place"], "inner")
             .select("level", "place", "gross", "orders", "quantity", "latitude", "longitude"))
 
 

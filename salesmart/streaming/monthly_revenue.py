@@ -50,6 +50,9 @@ def start_monthly_revenue(spark: SparkSession, lines_path: str, headers: DataFra
         # A single file: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(lines_path))
         lines_path = os.path.dirname(lines_path)
+    else:
+        # A folder: take part files at any depth, as new files arrive.
+        reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(lines_path)
     totals = running_order_totals(stream, headers)
 

@@ -26,7 +26,7 @@ from salesmart.plans import dashboard as D
 from salesmart.plans import warehouse as W
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.sources import Sources, TableStore, default_store_root, raw_row_counts, shared_dir
-from salesmart.sources.raw import table_path
+from salesmart.sources.raw import file_stamp, table_path
 from salesmart.sources.schemas import RAW_SCHEMAS
 from salesmart.streaming.monthly_revenue import monthly_revenue, start_monthly_revenue
 
@@ -43,8 +43,25 @@ DASHBOARD_FILTER = FL.FilterState(
 DATE_RANGE = (dt.date(2023, 3, 1), dt.date(2023, 6, 30))
 
 
+# Built models by session and source folder.  A model's DataFrames are
+# immutable plans, so every query over the same unchanged tables can start
+# from the same staging, mart and star frames instead of rebuilding them.
+_MODELS: dict[tuple, SalesModel] = {}
+
+
+def _tables_stamp(source_dir: str):
+    return tuple(file_stamp(table_path(source_dir, n)) for n in RAW_SCHEMAS)
+
+
 def model(spark: SparkSession, source_dir: str) -> SalesModel:
-    return SalesModel(Sources(spark, source_dir))
+    key = (id(spark), source_dir)
+    stamp = _tables_stamp(source_dir)
+    cached = _MODELS.get(key)
+    if cached is not None and cached[0] == stamp and None not in stamp:
+        return cached[1]
+    built = SalesModel(Sources(spark, source_dir))
+    _MODELS[key] = (stamp, built)
+    return built
 
 
 # Raw sources and staging ---------------------------------------------------

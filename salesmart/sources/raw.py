@@ -75,11 +75,41 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def file_stamp(path: str):
+    """Modification time and size of a local file or folder, so that a
+    replaced table is noticed; None for remote paths."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path[len("file:"):] if path.startswith("file:") else path
+    try:
+        st = os.stat(local)
+    except OSError:
+        return None
+    if os.path.isdir(local):
+        parts = [os.stat(os.path.join(local, f)) for f in sorted(os.listdir(local))]
+        return (st.st_mtime_ns, tuple((p.st_mtime_ns, p.st_size) for p in parts))
+    return (st.st_mtime_ns, st.st_size)
+
+
+# Stored schemas already checked in this process, by (path, stamp); reading
+# a footer costs a round trip to storage, so each table is checked once.
+_CHECKED: dict[tuple, StructType] = {}
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scans one raw table by logical name with its declared schema."""
     if name not in ALL_SCHEMAS:
         raise KeyError(f"unknown source table {name!r}")
-    return conform(spark.read.parquet(table_path(source_dir, name)), ALL_SCHEMAS[name], name)
+    path = table_path(source_dir, name)
+    key = (path, file_stamp(path))
+    stored = _CHECKED.get(key) if key[1] is not None else None
+    if stored is None:
+        df = spark.read.parquet(path)
+        out = conform(df, ALL_SCHEMAS[name], name)
+        if key[1] is not None:
+            _CHECKED[key] = df.schema
+        return out
+    return conform(spark.read.schema(stored).parquet(path), ALL_SCHEMAS[name], name)
 
 
 class Sources(Mapping):

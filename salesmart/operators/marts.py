@@ -6,11 +6,11 @@ NULL on the looked-up side can never match, so they are dropped from that
 side before the shuffle: this keeps a NULL-heavy key from piling up in one
 task without changing any result.
 
-Join strategies are left to Catalyst and adaptive execution: the fixed-size
-lookups (states, countries, reasons, products) fall under the broadcast
-threshold on their measured size, while tables that grow with the data
-(customers, people, addresses, cards) are sort-merge joined, with AQE
-splitting skewed partitions of the preserved side.
+The fixed reference lookups (states, countries, reasons) are broadcast
+once their row count is checked against a bound; tables that grow with the
+data (customers, people, addresses, cards) are left to Catalyst and
+adaptive execution: sort-merge joins, with AQE splitting skewed partitions
+of the preserved side.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookup import MAX_REFERENCE_ROWS, bounded_broadcast
 from salesmart.functions import (
     discount_applied,
     gross_total,
@@ -49,9 +50,10 @@ def _lookup(df: DataFrame, key: str) -> DataFrame:
 
 def dim_addresses(addresses: DataFrame, states: DataFrame, countries: DataFrame) -> DataFrame:
     """Address with its state and country names flattened in."""
-    st = _lookup(states.select("pk_state_province", "fk_country_region_code", "state_name"),
-                 "pk_state_province")
-    co = _lookup(countries.select("pk_country_region_code", "country_name"), "pk_country_region_code")
+    st = bounded_broadcast(_lookup(states.select("pk_state_province", "fk_country_region_code", "state_name"),
+                                   "pk_state_province"), MAX_REFERENCE_ROWS)
+    co = bounded_broadcast(_lookup(countries.select("pk_country_region_code", "country_name"),
+                                   "pk_country_region_code"), MAX_REFERENCE_ROWS)
     return (addresses.select("pk_address", "fk_state_province", "city")
             .join(st, F.col("fk_state_province") == F.col("pk_state_province"), "left")
             .join(co, F.col("fk_country_region_code") == F.col("pk_country_region_code"), "left")
@@ -96,8 +98,9 @@ def dim_dates(dates: DataFrame) -> DataFrame:
 def dim_sales_reasons(order_reasons: DataFrame, reasons: DataFrame) -> DataFrame:
     """The order-to-reason bridge with decoded names; an unknown or NULL
     reason is 'Desconhecido' with a NULL type.  Nothing is deduplicated."""
-    rs = _lookup(reasons.select(F.col("pk_sales_reason").alias("_reason"),
-                                F.col("sales_reason_name").alias("_name"), "reason_type"), "_reason")
+    rs = bounded_broadcast(_lookup(reasons.select(F.col("pk_sales_reason").alias("_reason"),
+                                                  F.col("sales_reason_name").alias("_name"), "reason_type"),
+                                   "_reason"), MAX_REFERENCE_ROWS)
     return (order_reasons.select("pk_sales_order", "fk_sales_reason")
             .join(rs, F.col("fk_sales_reason") == F.col("_reason"), "left")
             .select("pk_sales_order",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import month_key
 from salesmart.operators import marts as M
 from salesmart.operators import staging as S
+from salesmart.operators.lookup import MAX_DAY_ROWS, MAX_REFERENCE_ROWS, bounded_broadcast
 
 WIDE_COLUMNS = M.FACT_COLUMNS + [
     "product_name", "card_type", "sales_reason_name", "customer_full_name", "city",
@@ -38,10 +39,12 @@ def _lookup(df: DataFrame, key: str) -> DataFrame:
 
 def _midnight_dates(dates: DataFrame) -> DataFrame:
     """The date dimension rows a calendar date can match: those at midnight.
-    At most one row per calendar day, whatever the data volume."""
+    At most one row per calendar day, whatever the data volume, so it is
+    broadcast once that bound is checked."""
     ts = F.col("order_date")
-    return (dates.where(ts == F.to_date(ts).cast("timestamp_ntz"))
+    days = (dates.where(ts == F.to_date(ts).cast("timestamp_ntz"))
             .select(F.to_date(ts).alias("_day"), "order_year", "year_month"))
+    return bounded_broadcast(days, MAX_DAY_ROWS)
 
 
 def attach_order_attributes(orders: DataFrame, cards: DataFrame, customers: DataFrame,
@@ -66,7 +69,11 @@ def _reason_lookup(reasons: DataFrame) -> DataFrame:
 
 
 def _product_lookup(products: DataFrame) -> DataFrame:
-    return _lookup(products.select(F.col("pk_product").alias("_product"), "product_name"), "_product")
+    """Products are a fixed reference table: broadcast, so the order lines
+    keep their partitioning by order (and a best-selling product never
+    concentrates in one task)."""
+    lookup = _lookup(products.select(F.col("pk_product").alias("_product"), "product_name"), "_product")
+    return bounded_broadcast(lookup, MAX_REFERENCE_ROWS)
 
 
 def sales_wide(fact: DataFrame, products: DataFrame, cards: DataFrame, reasons: DataFrame,

@@ -97,9 +97,12 @@ stg_dates = _staging("stg_dates")
 
 def _mart(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model(spark, source_dir).mart(name)
+        store = _store(spark, source_dir)
+        store.write(name, model(spark, source_dir).mart(name))
+        return store.read(name)
     run.__name__ = name
-    run.__doc__ = f"The {name} mart built from the raw tables of ``source_dir``."
+    run.__doc__ = (f"Builds the {name} mart from the raw tables of ``source_dir``, stores it "
+                   "(replacing the stored table whole) and returns it as stored.")
     return run
 
 

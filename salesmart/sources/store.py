@@ -91,6 +91,10 @@ class TableStore:
 
 def default_store_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
     """A store folder under the shared checkpoint folder, one per source
-    folder, so that rebuilding from the same input replaces the same tables."""
-    token = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source_dir) if "://" not in source_dir else source_dir)
+    folder and library version, so that rebuilding from the same input
+    replaces the same tables."""
+    from salesmart import __version__
+
+    where = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
+    token = uuid.uuid5(uuid.NAMESPACE_URL, f"{where}#{__version__}")
     return f"{shared_dir(spark).rstrip('/')}/salesmart/{purpose}-{token.hex[:16]}"

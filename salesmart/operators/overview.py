@@ -91,6 +91,12 @@ def revenue_by_dimension(lines: DataFrame, dimensions: dict[str, str] = REVENUE_
             .agg(empty_sum("gross_total", GROSS_TYPE).alias("gross")))
 
 
+def revenue_by(lines: DataFrame, key: str) -> DataFrame:
+    """(key, gross) for every non-NULL value of one column."""
+    return (lines.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(empty_sum("gross_total", GROSS_TYPE).alias("gross")))
+
+
 def top_by_revenue(revenue: DataFrame, n: int = 5, dimensions=("product", "customer", "city")) -> DataFrame:
     """The n values with the largest gross per dimension, ties by value."""
     ranked = top_rows_per_group(revenue.where(F.col("dimension").isin(list(dimensions))), n,

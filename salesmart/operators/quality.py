@@ -145,16 +145,19 @@ def check_accepted_values(tables: Tables, uses=ACCEPTED_VALUES_USES) -> DataFram
 
 def check_relationship(tables: Tables, uses=RELATIONSHIP_USES) -> DataFrame:
     """(table_name, column_name, value, orphan_rows) for each distinct
-    non-NULL child value without a parent row."""
+    non-NULL child value without a parent row.  Child rows are counted per
+    value first (partially, before any shuffle), so only distinct keys meet
+    the parent in the anti join, not every fact row."""
     parts = []
     for child, col, parent, field in uses:
         c = _table(tables, child)
         dtype = c.schema[col].dataType
+        keys = (c.where(F.col(col).isNotNull()).groupBy(col)
+                .agg(F.count(F.lit(1)).alias("orphan_rows")))
         p = _table(tables, parent).select(F.col(field).alias("_parent")).where(F.col("_parent").isNotNull())
-        orphans = c.where(F.col(col).isNotNull()).join(p, F.col(col) == F.col("_parent"), "left_anti")
-        parts.append(orphans.groupBy(col).agg(F.count(F.lit(1)).alias("orphan_rows"))
-                     .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                             as_text(col, dtype).alias("value"), "orphan_rows"))
+        orphans = keys.join(p, F.col(col) == F.col("_parent"), "left_anti")
+        parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                                    as_text(col, dtype).alias("value"), "orphan_rows"))
     return _union(parts)
 
 

@@ -122,9 +122,10 @@ def dashboard_figures(lines: DataFrame, wide: DataFrame) -> DataFrame:
                                                                    "country_name")),
               "places", "city_ranking", "item", ["gross", "orders", "quantity"]),
     ]
+    # Every part has the same five columns in the same order.
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(p)
     return out
 
 

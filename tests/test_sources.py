@@ -50,3 +50,14 @@ def test_seed_csv_is_typed(spark, tmp_path):
         fh.write("city,state_name,country_name,latitude,longitude\nZoë,North,Ostréa,1.5,-2.25\n")
     row = load_geolocation_seed(spark, path).collect()[0]
     assert (row["city"], row["country_name"], row["latitude"], row["longitude"]) == ("Zoë", "Ostréa", 1.5, -2.25)
+
+
+def test_tune_session_keeps_explicit_settings(spark):
+    from salesmart.config import RECOMMENDED, tune_session
+    applied = tune_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB"})
+    assert applied["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "64MB"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert "spark.sql.shuffle.partitions" not in applied and set(applied) <= set(RECOMMENDED) | {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes"}
+    for key in applied:
+        spark.conf.unset(key)

@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -80,14 +80,19 @@ class TableStore:
     def write(self, name: str, df: DataFrame, note: str | None = None) -> int:
         """Replaces ``name`` whole with ``df`` and returns its row count as
         read back from the stored files."""
-        version = _new_version()
+        version = new_version()
         path = self._data_path(name, version)
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame([(name, version, rows, note)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
+        self.commit(name, version, note, rows)
         return rows
 
+    def commit(self, name: str, version: str, note: str | None = None, row_count: int | None = None) -> None:
+        """Makes ``version`` current for ``name``: one manifest row, written
+        only after that version's data is complete."""
+        entry = self.spark.createDataFrame([(name, version, row_count, note)], MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
+
 
 def default_store_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
     """A store folder under the shared checkpoint folder, one per source

@@ -1,9 +1,11 @@
 """Serving the dashboard from the stored marts.
 
 :class:`MartQueryCache` runs the star query over the stored marts once and
-keeps the result (persisted in executor memory, spilling to disk) until a
-refresh is requested or the time to live has passed; a lost block is
-recomputed from the stored marts.  :func:`dashboard_refresh` recomputes
+keeps the result as a stored table next to the marts until a refresh is
+requested or the time to live has passed.  Keeping it in storage rather
+than in executor memory means a lost executor costs nothing: readers go on
+scanning the stored result, which is as large as the fact times the
+reasons per order and would not fit in memory at full scale anyway.  :func:`dashboard_refresh` recomputes
 every figure of the four dashboard tabs for one filter state.
 """
 
@@ -12,7 +14,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from salesmart.plans.warehouse import MARTS, stored_marts
 from salesmart.sources import TableStore
 
 DEFAULT_TTL_SECONDS = 3600
+CACHED_STAR = "sales_wide_cached"
 
 
 class MartQueryCache:
@@ -42,19 +44,16 @@ class MartQueryCache:
 
     def refresh(self) -> None:
         """Drops the kept result; the next request recomputes it."""
-        if self._result is not None:
-            self._result.unpersist()
         self._result = None
 
     def get(self) -> DataFrame:
         if self._result is not None and self.clock() - self._at < self.ttl:
             return self._result
         self.refresh()
-        result = wide_from_marts(stored_marts(self.store, MARTS)).persist(StorageLevel.MEMORY_AND_DISK)
-        result.count()
-        self._result, self._at = result, self.clock()
+        self.store.write(CACHED_STAR, wide_from_marts(stored_marts(self.store, MARTS)))
+        self._result, self._at = self.store.read(CACHED_STAR), self.clock()
         self.computations += 1
-        return result
+        return self._result
 
 
 FIGURE_SCHEMA = "tab string, figure string, item string, measure string, value double"

@@ -31,17 +31,31 @@ CACHED_STAR = "sales_wide_cached"
 
 
 class MartQueryCache:
-    """The star query over stored marts, kept for reuse."""
+    """A query over the stored marts, kept for reuse.
 
-    def __init__(self, store: TableStore, ttl_seconds: float = DEFAULT_TTL_SECONDS,
-                 clock: Callable[[], float] = time.monotonic):
+    Without ``sql`` the query is the dashboard's star join (``sales_wide``).
+    With ``sql``, the current version of every mart is registered as a
+    temporary view under its own name and the statement runs over them."""
+
+    def __init__(self, store: TableStore, sql: str | None = None, name: str = CACHED_STAR,
+                 ttl_seconds: float = DEFAULT_TTL_SECONDS, clock: Callable[[], float] = time.monotonic):
         self.store = store
+        self.sql = sql
+        self.name = name
         self.ttl = ttl_seconds
         self.clock = clock
         self._result: DataFrame | None = None
         self._at = 0.0
         self.computations = 0
 
+    def _compute(self) -> DataFrame:
+        marts = stored_marts(self.store, MARTS)
+        if self.sql is None:
+            return wide_from_marts(marts)
+        for name, df in marts.items():
+            df.createOrReplaceTempView(name)
+        return self.store.spark.sql(self.sql)
+
     def refresh(self) -> None:
         """Drops the kept result; the next request recomputes it."""
         self._result = None
@@ -50,8 +64,8 @@ class MartQueryCache:
         if self._result is not None and self.clock() - self._at < self.ttl:
             return self._result
         self.refresh()
-        self.store.write(CACHED_STAR, wide_from_marts(stored_marts(self.store, MARTS)))
-        self._result, self._at = self.store.read(CACHED_STAR), self.clock()
+        self.store.write(self.name, self._compute())
+        self._result, self._at = self.store.read(self.name), self.clock()
         self.computations += 1
         return self._result
 

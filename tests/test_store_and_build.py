@@ -90,3 +90,12 @@ def test_dashboard_refresh_figures(model, store):
     assert kpi["orders"] == 3.0 and kpi["gross"] == pytest.approx(163.7035)
     tabs = {r[0] for r in figs.select("tab").distinct().collect()}
     assert tabs == {"overview", "products", "customers", "places"}
+
+
+def test_cache_runs_sql_over_stored_marts(model, store):
+    W.write_marts(model, store)
+    cache = MartQueryCache(store, sql="SELECT status, count(*) AS n FROM fct_sales_orders GROUP BY status",
+                           name="status_counts")
+    rows = {r["status"]: r["n"] for r in cache.get().collect()}
+    assert rows == {"Entregue": 4, "Em Processo": 1, "Cancelado": 1}
+    assert cache.get() is cache.get() and cache.computations == 1

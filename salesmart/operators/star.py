@@ -76,13 +76,30 @@ def _product_lookup(products: DataFrame) -> DataFrame:
     return bounded_broadcast(lookup, MAX_REFERENCE_ROWS)
 
 
+# The fact's order-level columns: equal for all lines of one header row.
+ORDER_KEYS = ["pk_sales_order", "fk_customer", "fk_credit_card", "fk_ship_to_address", "order_date"]
+ORDER_ATTRIBUTES = ["card_type", "customer_full_name", "city", "state_name", "country_name",
+                    "order_year", "year_month"]
+
+
 def sales_wide(fact: DataFrame, products: DataFrame, cards: DataFrame, reasons: DataFrame,
                customers: DataFrame, addresses: DataFrame, dates: DataFrame) -> DataFrame:
     """The fact mart joined to the six dimension marts.  No fact row is
     lost; an order without reasons has a NULL reason, and an order whose
     date has no midnight dimension row has NULL year and month label.
-    The reason bridge is joined last so the result is partitioned by order."""
-    x = attach_order_attributes(fact, cards, customers, addresses, dates)
+
+    The dimensions are attached to the fact's distinct order-level key
+    tuples (one per header row, a fraction of the lines; the distinct is
+    partially aggregated before its shuffle), which then meet the lines
+    again in one join on the order id and the nullable keys (NULL-safe).
+    The lines are shuffled twice, for that join and for the reason bridge,
+    instead of once per large dimension; the deduplication of
+    ``sales_lines`` reuses the bridge's partitioning by order."""
+    orders = attach_order_attributes(fact.select(*ORDER_KEYS).distinct(), cards, customers, addresses, dates)
+    orders = orders.select(*[F.col(k).alias(f"_o_{k}") for k in ORDER_KEYS], *ORDER_ATTRIBUTES)
+    cond = [F.col("pk_sales_order") == F.col("_o_pk_sales_order")]
+    cond += [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in ORDER_KEYS[1:]]
+    x = fact.join(orders, cond, "left")
     x = x.join(_product_lookup(products), F.col("fk_product") == F.col("_product"), "left")
     x = x.join(_reason_lookup(reasons), F.col("pk_sales_order") == F.col("_reason_order"), "left")
     return x.select(*WIDE_COLUMNS)

@@ -1,5 +1,5 @@
 """Sketch-based distinct counts: exact for small sets, within 3% for large
-ones, compared with exact counts over generated rows."""
+ones, compared with exact counts over generated rows and the sample tables."""
 
 from pyspark.sql import functions as F
 
@@ -46,3 +46,20 @@ def test_distinct_customers_per_month(spark):
              .agg(F.countDistinct("customerid")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[m] - exact[m]) <= 0.03 * exact[m] for m in exact)
+
+
+def test_sketches_on_the_sample_tables(spark, sf01):
+    from salesmart import jobs
+    approx = {r["year_month"]: r for r in jobs.approx_monthly_sales(spark, sf01).collect()}
+    exact = {r["year_month"]: r for r in jobs.monthly_sales(spark, sf01).collect()}
+    assert approx.keys() == exact.keys()
+    for m, e in exact.items():
+        a = approx[m]
+        assert (a["net"], a["gross"], a["quantity"]) == (e["net"], e["gross"], e["quantity"])
+        assert a["orders"] == e["orders"] if e["orders"] <= 100 else abs(a["orders"] - e["orders"]) <= 0.03 * e["orders"]
+    headers = jobs.Sources(spark, sf01)["salesorderheader"]
+    cust = {r[0]: r[1] for r in jobs.approx_monthly_distinct_customers(spark, sf01).collect()}
+    truth = {r[0]: r[1] for r in headers.groupBy(F.date_format("orderdate", "yyyy-MM"))
+             .agg(F.countDistinct("customerid")).collect()}
+    assert cust.keys() == truth.keys()
+    assert all(abs(cust[m] - truth[m]) <= 0.03 * truth[m] for m in truth)

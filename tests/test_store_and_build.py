@@ -99,3 +99,29 @@ def test_cache_runs_sql_over_stored_marts(model, store):
     rows = {r["status"]: r["n"] for r in cache.get().collect()}
     assert rows == {"Entregue": 4, "Em Processo": 1, "Cancelado": 1}
     assert cache.get() is cache.get() and cache.computations == 1
+
+
+def test_dashboard_figures_equal_the_reports(spark, sf001, store):
+    from salesmart import jobs
+    from salesmart.operators import customers as C
+    from salesmart.operators import overview as O
+    from salesmart.operators.filters import filter_sales
+    m = jobs.model(spark, sf001)
+    W.write_marts(m, store)
+    state = jobs.DASHBOARD_FILTER
+    figs = dashboard_refresh(store, state)
+    lines = filter_sales(m.lines(), state)
+
+    def figure(name):
+        return {(r["item"], r["measure"]): r["value"] for r in figs.where(F.col("figure") == name).collect()}
+
+    monthly = figure("monthly_sales")
+    for r in O.monthly_sales(lines).collect():
+        assert monthly[(r["year_month"], "gross")] == pytest.approx(float(r["gross"]))
+        assert monthly[(r["year_month"], "orders")] == r["orders"]
+    ranking = figure("customer_ranking")
+    for r in C.customer_ranking(lines).collect():
+        assert ranking[(f"{r['rank']}|{r['customer_full_name']}", "gross")] == pytest.approx(float(r["gross"]))
+    kpis = figure("sales_kpis")
+    k = O.sales_kpis(lines).first()
+    assert kpis[(None, "orders")] == k["orders"] and kpis[(None, "net")] == pytest.approx(float(k["net"]))

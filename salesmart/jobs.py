@@ -67,6 +67,7 @@ def model(spark: SparkSession, source_dir: str) -> SalesModel:
 # Raw sources and staging ---------------------------------------------------
 
 def read_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every raw table read with its declared schema; fails on a missing column or incompatible type."""
     return raw_row_counts(Sources(spark, source_dir))
 
 
@@ -116,32 +117,39 @@ fct_sales_orders = _mart("fct_sales_orders")
 
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact joined to all six dimensions: one row per order line and sales reason."""
     return model(spark, source_dir).wide()
 
 
 def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's base table: sales_wide cut to one row per order and product name, month as 'yyyy-MM'."""
     return model(spark, source_dir).lines()
 
 
 # Filters -----------------------------------------------------------------------
 
 def filter_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose order date lies in the report period, both days included."""
     return FL.filter_date_range(model(spark, source_dir).lines(), *DATE_RANGE)
 
 
 def filter_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines under the dashboard filter state (period, card types, countries, statuses)."""
     return FL.filter_sales(model(spark, source_dir).lines(), DASHBOARD_FILTER)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-date range and the distinct values of the seven filterable columns."""
     return FL.filter_options(model(spark, source_dir).lines())
 
 
 def promotion_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-and-reason rows attributed to a promotion reason."""
     return FL.promotion_rows(model(spark, source_dir).wide())
 
 
 def reason_filter_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, orders and gross under a reason filter on deduplicated lines and on line-and-reason rows."""
     m = model(spark, source_dir)
     return FL.reason_filter_totals(m.lines(), m.wide())
 
@@ -149,30 +157,37 @@ def reason_filter_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 # Overview -------------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline indicators: orders, items, gross, net, average net ticket and mean lead time."""
     return O.sales_kpis(model(spark, source_dir).lines())
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net, gross, items and distinct orders, in month order."""
     return O.monthly_sales(model(spark, source_dir).lines())
 
 
 def approx_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with the distinct order count estimated by a sketch."""
     return O.approx_monthly_sales(model(spark, source_dir).lines())
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month, from the raw order headers."""
     return O.approx_monthly_distinct_customers(Sources(spark, source_dir)["salesorderheader"])
 
 
 def revenue_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross per product, customer, city, state and country, as one long table."""
     return O.revenue_by_dimension(model(spark, source_dir).lines())
 
 
 def top_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products, customers and cities with the largest gross."""
     return O.top_by_revenue(O.revenue_by_dimension(model(spark, source_dir).lines()))
 
 
 def yearly_gross_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and fact row count per calendar year of order date."""
     return O.yearly_gross_sales(model(spark, source_dir).mart("fct_sales_orders"))
 
 
@@ -183,112 +198,138 @@ def _filtered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filtered_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline indicators within the dashboard filter state."""
     return O.sales_kpis(_filtered_lines(spark, source_dir))
 
 
 def filtered_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trend within the dashboard filter state."""
     return O.monthly_sales(_filtered_lines(spark, source_dir))
 
 
 def filtered_customer_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best customers by gross within the dashboard filter state."""
     return C.customer_ranking(_filtered_lines(spark, source_dir))
 
 
 def filtered_geo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, orders and items per place within the dashboard filter state."""
     return G.geo_summary(_filtered_lines(spark, source_dir))
 
 
 def filtered_product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-product summary within the dashboard filter state."""
     return P.product_summary(_filtered_lines(spark, source_dir))
 
 
 # Customers ----------------------------------------------------------------------
 
 def customer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best customer, gross of the top ten and its share of all gross."""
     return C.customer_concentration(model(spark, source_dir).lines())
 
 
 def customer_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named customers, orders per named customer and the displayed customer total."""
     return C.customer_frequency(model(spark, source_dir).lines())
 
 
 def card_type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines per card type, lines without a card as 'Outro'."""
     return C.card_type_distribution(model(spark, source_dir).lines())
 
 
 def reason_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occurrences of each sales reason on line-and-reason rows."""
     return C.reason_distribution(model(spark, source_dir).wide())
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer name over line-and-reason rows: gross, orders, items, last order, ticket."""
     return C.customer_summary(model(spark, source_dir).wide())
 
 
 def customer_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the largest gross over deduplicated lines, ranked."""
     return C.customer_ranking(model(spark, source_dir).lines())
 
 
 # Products -----------------------------------------------------------------------
 
 def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product name: orders, items, gross, net and average net ticket."""
     return P.product_summary(model(spark, source_dir).lines())
 
 
 def product_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best product by gross, by items and by average net ticket."""
     return P.product_leaders(P.product_summary(model(spark, source_dir).lines()))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest average net ticket and the ten with the highest gross."""
     return P.top_products(P.product_summary(model(spark, source_dir).lines()))
 
 
 def top_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling product names over line-and-reason rows."""
     return P.top_products_by_quantity(model(spark, source_dir).wide())
 
 
 def top_product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line-and-reason row of the ten best-selling products."""
     return P.top_product_rows(model(spark, source_dir).wide())
 
 
 def product_reason_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items per best-selling product and sales reason."""
     return P.product_reason_mix(P.top_product_rows(model(spark, source_dir).wide()))
 
 
 def product_card_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items per best-selling product and card type."""
     return P.product_card_mix(P.top_product_rows(model(spark, source_dir).wide()))
 
 
 def promotion_leader(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product sold in the largest quantity on promotion rows."""
     return P.promotion_leader(FL.promotion_rows(model(spark, source_dir).wide()))
 
 
 def top_promoted_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products sold in the largest quantities on promotion rows."""
     return P.top_promoted_products(FL.promotion_rows(model(spark, source_dir).wide()))
 
 
 # Places -------------------------------------------------------------------------
 
 def geo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, distinct orders and items per city, state and country."""
     return G.geo_summary(model(spark, source_dir).lines())
 
 
 def geo_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best city, state and country by gross."""
     return G.geo_leaders(G.geo_summary(model(spark, source_dir).lines()))
 
 
 def city_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the gross with a known city that the ten largest cities bring in."""
     return G.city_concentration(G.geo_summary(model(spark, source_dir).lines()))
 
 
 def region_product_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, orders and average gross ticket per place and product at each level."""
     return G.region_product_ticket(model(spark, source_dir).lines())
 
 
 def top_region_product_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty place-and-product pairs with the highest ticket at each level."""
     return G.top_region_product_tickets(G.region_product_ticket(model(spark, source_dir).lines()))
 
 
 def city_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (city, state, country) groups with the largest gross, ranked."""
     return G.city_ranking(model(spark, source_dir).lines())
 
 
@@ -305,22 +346,27 @@ def _quality_tables(spark: SparkSession, source_dir: str):
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts for every column declared not null."""
     return Q.check_not_null(_quality_tables(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values occurring more than once in every column declared unique."""
     return Q.check_unique(_quality_tables(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the declared lists of codes and flags."""
     return Q.check_accepted_values(_quality_tables(spark, source_dir))
 
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-key values in the marts without a parent row."""
     return Q.check_relationship(_quality_tables(spark, source_dir))
 
 
 def reconcile_gross_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audited year's gross sales when they miss the audited total by more than a cent."""
     return Q.reconcile_gross_sales(model(spark, source_dir).mart("fct_sales_orders"))
 
 
@@ -344,18 +390,22 @@ def _ensure_marts(spark: SparkSession, source_dir: str) -> TableStore:
 
 
 def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes every staging model as a view and returns the row count read through each."""
     return W.publish_staging_views(model(spark, source_dir))
 
 
 def write_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the seven marts, replacing each whole, and returns their row counts read back."""
     return W.write_marts(model(spark, source_dir), _store(spark, source_dir))
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse behind its checks and returns each relation's status and row count."""
     return W.WarehouseBuild(model(spark, source_dir), _store(spark, source_dir)).run()
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs every declared check, stores the report and returns it."""
     return W.warehouse_quality_report(model(spark, source_dir), _store(spark, source_dir))
 
 
@@ -363,12 +413,14 @@ _CACHES: dict[str, D.MartQueryCache] = {}
 
 
 def query_marts_cached(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star query over the stored marts, kept and reused until refreshed or an hour old."""
     store = _ensure_marts(spark, source_dir)
     cache = _CACHES.setdefault(store.root, D.MartQueryCache(store))
     return cache.get()
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dashboard figure for the dashboard filter state, from the stored marts."""
     return D.dashboard_refresh(_ensure_marts(spark, source_dir), DASHBOARD_FILTER)
 
 

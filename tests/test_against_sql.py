@@ -3,7 +3,7 @@ raw tables at the smallest scale."""
 
 import pytest
 
-from conftest import assert_matches_sql, duck
+from support import assert_matches_sql, duck
 from salesmart import jobs
 from salesmart.operators import customers as C
 from salesmart.operators import filters as FL

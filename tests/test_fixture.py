@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_sources
+from support import make_sources
 from salesmart.operators import customers as C
 from salesmart.operators import filters as FL
 from salesmart.operators import geography as G

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_sources, rows_of
+from support import make_sources, rows_of
 from salesmart.operators.marts import fct_sales_orders
 from salesmart.operators.staging import stg_sales_order_details, stg_sales_order_headers
 from salesmart.plans.incremental import IncrementalFact

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from salesmart.functions import gross_total, net_total
 from salesmart.operators import overview as O
 from salesmart.operators.star import SalesModel

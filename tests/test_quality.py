@@ -2,7 +2,7 @@
 
 from decimal import Decimal as D
 
-from conftest import make_sources
+from support import make_sources
 from salesmart.operators import quality as Q
 from salesmart.operators.star import SalesModel
 from test_fixture import base_tables

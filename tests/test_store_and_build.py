@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_sources
+from support import make_sources
 from salesmart.plans import warehouse as W
 from salesmart.plans.dashboard import MartQueryCache, dashboard_refresh
 from salesmart.operators.filters import FilterState

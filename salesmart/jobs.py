@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import customers as C
+from salesmart.operators import fulfilment as FU
 from salesmart.operators import filters as FL
 from salesmart.operators import geography as G
 from salesmart.operators import overview as O
@@ -333,6 +334,23 @@ def city_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.city_ranking(model(spark, source_dir).lines())
 
 
+# Fulfilment and pricing ------------------------------------------------------
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, delayed and unshipped orders and mean lead time per month."""
+    return FU.delivery_performance(model(spark, source_dir).lines())
+
+
+def discount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discounted lines, gross, net and the amount given away per product."""
+    return FU.discount_summary(model(spark, source_dir).lines())
+
+
+def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, items, gross and net per decoded order status."""
+    return FU.status_summary(model(spark, source_dir).lines())
+
+
 # Data quality ---------------------------------------------------------------------
 
 def _quality_tables(spark: SparkSession, source_dir: str):

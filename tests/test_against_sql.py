@@ -7,6 +7,7 @@ from support import assert_matches_sql, duck
 from salesmart import jobs
 from salesmart.operators import customers as C
 from salesmart.operators import filters as FL
+from salesmart.operators import fulfilment as FU
 from salesmart.operators import geography as G
 from salesmart.operators import overview as O
 from salesmart.operators import products as P
@@ -64,6 +65,9 @@ CASES.update({
     "check_accepted_values": (jobs.check_accepted_values, Q.CHECK_ACCEPTED_VALUES_SQL),
     "check_relationship": (jobs.check_relationship, Q.CHECK_RELATIONSHIP_SQL),
     "reconcile_gross_sales": (jobs.reconcile_gross_sales, Q.RECONCILE_GROSS_SALES_SQL),
+    "delivery_performance": (jobs.delivery_performance, FU.DELIVERY_PERFORMANCE_SQL),
+    "discount_summary": (jobs.discount_summary, FU.DISCOUNT_SUMMARY_SQL),
+    "status_summary": (jobs.status_summary, FU.STATUS_SUMMARY_SQL),
 })
 
 

@@ -21,17 +21,26 @@ EXACT_DIFF = DecimalType(37, 8)
 def delivery_performance(lines: DataFrame) -> DataFrame:
     """Per 'yyyy-MM' month (NULL last): distinct orders, orders with a
     delayed shipment, their share, orders not shipped yet, and the mean
-    lead time in days over lines that have one (NULL when none)."""
-    delayed = F.when(F.col("order_delayed"), F.col("pk_sales_order"))
-    unshipped = F.when(F.col("ship_date").isNull(), F.col("pk_sales_order"))
-    return (lines.groupBy("year_month")
-            .agg(F.countDistinct("pk_sales_order").alias("orders"),
-                 F.countDistinct(delayed).alias("delayed_orders"),
-                 F.countDistinct(unshipped).alias("unshipped_orders"),
-                 F.avg("lead_time_shipping").alias("avg_lead_time_days"))
+    lead time in days over lines that have one (NULL when none).
+
+    Two aggregation levels instead of three distinct counts: per (month,
+    order) first, partially aggregated before its shuffle, then per month
+    over one row per order."""
+    per_order = (lines.groupBy("year_month", "pk_sales_order")
+                 .agg(F.max(F.col("order_delayed").cast("int")).alias("_delayed"),
+                      F.max(F.col("ship_date").isNull().cast("int")).alias("_unshipped"),
+                      F.sum("lead_time_shipping").alias("_lead_sum"),
+                      F.count("lead_time_shipping").alias("_lead_n")))
+    return (per_order.groupBy("year_month")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("_delayed"), F.lit(0)).cast("bigint").alias("delayed_orders"),
+                 F.coalesce(F.sum("_unshipped"), F.lit(0)).cast("bigint").alias("unshipped_orders"),
+                 F.sum("_lead_sum").alias("_lead_sum"), F.sum("_lead_n").alias("_lead_n"))
             .select("year_month", "orders", "delayed_orders",
                     ratio("delayed_orders", "orders").alias("delayed_share"),
-                    "unshipped_orders", "avg_lead_time_days")
+                    "unshipped_orders",
+                    F.try_divide(F.col("_lead_sum").cast("double"), F.col("_lead_n").cast("double"))
+                    .alias("avg_lead_time_days"))
             .orderBy(F.col("year_month").asc_nulls_last()))
 
 

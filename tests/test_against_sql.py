@@ -1,6 +1,8 @@
 """Every report against its reference SQL, run by DuckDB over the same
 raw tables at the smallest scale."""
 
+import os
+
 import pytest
 
 from support import assert_matches_sql, duck
@@ -80,3 +82,24 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, sf001), con, sql)
+
+
+# Tables with NULLs, repeated rows and repeated keys, where present.
+ODD_CASES = ["sales_wide", "sales_lines", "fct_sales_orders", "dim_customers", "dim_addresses", "filter_options",
+             "sales_kpis", "monthly_sales", "customer_concentration", "customer_frequency", "customer_ranking",
+             "product_leaders", "top_products", "geo_leaders", "city_ranking", "check_unique",
+             "check_relationship", "reconcile_gross_sales", "discount_summary", "delivery_performance"]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the sample scales")
+    return path
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_matches_sql(job(spark, odd_dir), duck(odd_dir), sql)

@@ -24,6 +24,8 @@ def ts(s):
 
 
 def base_tables():
+    # Every row here is made up for the test: names, places, the card
+    # number (a well-known dummy pattern) and all amounts.
     mod = ts("2011-01-01 00:00:00")
     return {
         "countryregion": [dict(countryregioncode="US", name="United States", modifieddate=mod)],

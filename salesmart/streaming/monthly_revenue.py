@@ -9,7 +9,10 @@ overwriting that folder if the batch is replayed after a restart.  The
 monthly report reads, for each (month, order), the values of its latest
 batch and sums them per month; counting keys gives the exact number of
 distinct orders.  Nothing is dropped for lateness: a line counts whenever
-it arrives.
+it arrives, so the state keeps one small row per (month, order) for good
+(a RocksDB state store suits that at scale).  ``compact`` folds the
+batches written so far into a versioned snapshot, so reads stay
+proportional to the state and not to the number of batches.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions import GROSS_TYPE, NET_TYPE, empty_sum, gross_total, net_total
 from salesmart.operators.staging import stg_sales_order_details, stg_sales_order_headers
 from salesmart.sources.schemas import RAW_SCHEMAS
+from salesmart.sources.store import TableStore
 
 
 def running_order_totals(line_stream: DataFrame, headers: DataFrame) -> DataFrame:
@@ -69,14 +73,48 @@ def start_monthly_revenue(spark: SparkSession, lines_path: str, headers: DataFra
     return writer.start()
 
 
+SNAPSHOT = "order_totals"
+
+
+def _latest(updates: DataFrame) -> DataFrame:
+    """The newest (gross, net, quantity) of every (month, order) key."""
+    latest = F.max_by(F.struct("gross", "net", "quantity", "batch"), "batch")
+    return (updates.groupBy("year_month", "pk_sales_order").agg(latest.alias("v"))
+            .select("year_month", "pk_sales_order", "v.*"))
+
+
+def current_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Latest running totals per (month, order): the compacted snapshot, if
+    any, overlaid with the batches written after it.  The batch filter
+    prunes the update folders, so the read grows with the snapshot and the
+    recent batches only."""
+    store = TableStore(spark, f"{root}/compacted")
+    entry = store.current(SNAPSHOT)
+    updates = spark.read.parquet(f"{root}/updates")
+    if entry is None:
+        return _latest(updates)
+    covered = int(entry["note"])
+    recent = updates.where(F.col("batch") > covered)
+    snapshot = store.read(SNAPSHOT).select("year_month", "pk_sales_order", "gross", "net", "quantity", "batch")
+    return _latest(snapshot.unionByName(recent))
+
+
+def compact(spark: SparkSession, root: str) -> int:
+    """Stores the current per-(month, order) totals as a new snapshot
+    version covering every batch written so far; returns that batch id.
+    Nothing is deleted: later reads just skip the covered folders."""
+    covered = spark.read.parquet(f"{root}/updates").agg(F.max("batch")).first()[0]
+    if covered is None:
+        return -1
+    totals = current_order_totals(spark, root).where(F.col("batch") <= covered)
+    TableStore(spark, f"{root}/compacted").write(SNAPSHOT, totals, note=str(covered))
+    return int(covered)
+
+
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Current monthly totals: per 'yyyy-MM', gross, net, quantity and
     distinct orders, from the latest value of every (month, order) key."""
-    updates = spark.read.parquet(f"{root}/updates")
-    latest = F.max_by(F.struct("gross", "net", "quantity"), "batch")
-    current = (updates.groupBy("year_month", "pk_sales_order").agg(latest.alias("v"))
-               .select("year_month", "v.*"))
-    return (current.groupBy("year_month")
+    return (current_order_totals(spark, root).groupBy("year_month")
             .agg(empty_sum("gross", GROSS_TYPE).alias("gross"),
                  empty_sum("net", NET_TYPE).alias("net"),
                  empty_sum("quantity", "bigint").alias("quantity"),

@@ -14,7 +14,7 @@ from salesmart.operators.marts import fct_sales_orders
 from salesmart.operators.staging import stg_sales_order_details, stg_sales_order_headers
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.sources import RAW_SCHEMAS, TableStore, shared_dir
-from salesmart.streaming.monthly_revenue import monthly_revenue, start_monthly_revenue
+from salesmart.streaming.monthly_revenue import compact, monthly_revenue, start_monthly_revenue
 from test_fixture import base_tables
 
 
@@ -85,11 +85,20 @@ def test_stream_restarts_without_losing_or_doubling(spark, tmp_path):
     root = f"{shared_dir(spark).rstrip('/')}/salesmart-test-{uuid.uuid4().hex}"
     drop(0, details[:3])
     start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
-    drop(1, details[3:])
+    assert compact(spark, root) >= 0
+    drop(1, details[3:6])
     start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
+    drop(2, details[6:])
     start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
-    got = {r["year_month"]: (r["gross"], r["net"], r["quantity"], r["orders"])
-           for r in monthly_revenue(spark, root).collect()}
+    start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
+
+    def totals():
+        return {r["year_month"]: (r["gross"], r["net"], r["quantity"], r["orders"])
+                for r in monthly_revenue(spark, root).collect()}
+
+    got = totals()
+    compact(spark, root)
+    assert totals() == got
 
     fact = full_fact(make_sources(spark, src_rows)).where(F.col("fk_product").isNotNull())
     want = {r[0]: (r[1], r[2], r[3], r[4]) for r in fact.groupBy(F.date_format("order_date", "yyyy-MM")).agg(

@@ -7,10 +7,10 @@ side before the shuffle: this keeps a NULL-heavy key from piling up in one
 task without changing any result.
 
 The fixed reference lookups (states, countries, reasons) are broadcast
-once their row count is checked against a bound; tables that grow with the
-data (customers, people, addresses, cards) are left to Catalyst and
-adaptive execution: sort-merge joins, with AQE splitting skewed partitions
-of the preserved side.
+once their row count is checked against a bound, and so are people and
+stores while they stay small; beyond their bounds, tables that grow with
+the data are left to Catalyst and adaptive execution: sort-merge joins,
+with AQE splitting skewed partitions of the preserved side.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import MAX_REFERENCE_ROWS, bounded_broadcast
+from salesmart.operators.lookup import MAX_GROWING_ROWS, MAX_REFERENCE_ROWS, bounded_broadcast
 from salesmart.functions import (
     discount_applied,
     gross_total,
@@ -64,9 +64,11 @@ def dim_addresses(addresses: DataFrame, states: DataFrame, countries: DataFrame)
 def dim_customers(customers: DataFrame, people: DataFrame, stores: DataFrame) -> DataFrame:
     """Customer with the person's display name and the store name; a
     store-only customer has a NULL ``customer_full_name``."""
-    pe = _lookup(people.select(F.col("pk_business_entity").alias("_person"),
-                               F.col("full_name").alias("customer_full_name")), "_person")
-    so = _lookup(stores.select(F.col("pk_business_entity").alias("_store"), "store_name"), "_store")
+    pe = bounded_broadcast(_lookup(people.select(F.col("pk_business_entity").alias("_person"),
+                                                 F.col("full_name").alias("customer_full_name")), "_person"),
+                           MAX_GROWING_ROWS, measure=people)
+    so = bounded_broadcast(_lookup(stores.select(F.col("pk_business_entity").alias("_store"), "store_name"),
+                                   "_store"), MAX_GROWING_ROWS, measure=stores)
     return (customers.select("pk_customer", "fk_person", "fk_store")
             .join(pe, F.col("fk_person") == F.col("_person"), "left")
             .join(so, F.col("fk_store") == F.col("_store"), "left")

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from salesmart.functions import month_key
 from salesmart.operators import marts as M
 from salesmart.operators import staging as S
-from salesmart.operators.lookup import MAX_DAY_ROWS, MAX_REFERENCE_ROWS, bounded_broadcast
+from salesmart.operators.lookup import (
+    MAX_DAY_ROWS,
+    MAX_GROWING_ROWS,
+    MAX_REFERENCE_ROWS,
+    at_most,
+    bounded_broadcast,
+)
 
 WIDE_COLUMNS = M.FACT_COLUMNS + [
     "product_name", "card_type", "sales_reason_name", "customer_full_name", "city",
@@ -139,9 +145,22 @@ def sales_lines(wide: DataFrame) -> DataFrame:
             .withColumn("year_month", month_key("year_month")))
 
 
+# Dimensions that grow with the data -> raw tables they are built from.
+GROWING_DIMENSIONS = {
+    "dim_customers": ("customer_account", "person", "retail_store"),
+    "dim_addresses": ("address",),
+    "dim_credit_cards": ("creditcard",),
+}
+
+
 class SalesModel:
     """Staging views, marts, ``sales_wide`` and ``sales_lines`` over one set
-    of raw tables, each built lazily once and shared by every caller."""
+    of raw tables, each built lazily once and shared by every caller.
+
+    A dimension that grows with the data is marked for broadcast while its
+    raw tables and its own rows stay under ``MAX_GROWING_ROWS``; the raw
+    tables are counted first (footer reads only), so a large warehouse
+    never pays for counting a joined dimension."""
 
     def __init__(self, sources: Mapping[str, DataFrame]):
         self.sources = sources
@@ -158,7 +177,14 @@ class SalesModel:
 
     def mart(self, name: str) -> DataFrame:
         inputs = [self.staging(n) for n in M.MART_INPUTS[name]]
-        return self._memo(name, lambda: M.MART_BUILDERS[name](*inputs))
+        return self._memo(name, lambda: self._size_checked(name, M.MART_BUILDERS[name](*inputs)))
+
+    def _size_checked(self, name: str, df: DataFrame) -> DataFrame:
+        bases = GROWING_DIMENSIONS.get(name)
+        if bases and all(at_most(self.sources[b], MAX_GROWING_ROWS) for b in bases) \
+                and at_most(df, MAX_GROWING_ROWS):
+            return F.broadcast(df)
+        return df
 
     def relation(self, name: str) -> DataFrame:
         """Any staging model or mart by name."""

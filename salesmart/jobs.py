@@ -464,7 +464,7 @@ def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame
     return monthly_revenue(spark, root)
 
 
-# Reference SQL (DuckDB dialect) for the reports over the dashboard filter
+# Equivalent SQL (DuckDB dialect) for the reports over the dashboard filter
 # state, for the row counts of the IO jobs and for the streaming totals.
 def _filtered_sql(body_sql: str) -> str:
     body = body_sql[len(STAR_CTES):]

@@ -103,7 +103,7 @@ def customer_ranking(lines: DataFrame, n: int = 10) -> DataFrame:
                          "avg_gross_ticket", "last_order_date")
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 CUSTOMER_CONCENTRATION_SQL = STAR_CTES + """
 , per AS (SELECT customer_full_name, CAST(COALESCE(sum(gross_total), 0) AS DECIMAL(38,4)) AS gross
           FROM sales_lines GROUP BY customer_full_name),

@@ -136,7 +136,7 @@ def reason_filter_totals(lines: DataFrame, wide: DataFrame, reasons=("Promoção
     return totals("lines", lines).unionByName(totals("wide", wide))
 
 
-# Reference SQL (DuckDB dialect) for the filters with this module's
+# Equivalent SQL (DuckDB dialect) for the filters with this module's
 # default parameters.
 FILTER_DATE_RANGE_SQL = STAR_CTES + """
 SELECT * FROM sales_lines WHERE order_date BETWEEN DATE '2023-03-01' AND DATE '2023-06-30'"""

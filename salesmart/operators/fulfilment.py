@@ -70,7 +70,7 @@ def status_summary(lines: DataFrame) -> DataFrame:
             .orderBy(F.desc("gross"), F.asc_nulls_last("status")))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 DELIVERY_PERFORMANCE_SQL = STAR_CTES + """
 SELECT year_month, orders, delayed_orders,
        CASE WHEN orders = 0 THEN 0.0 ELSE CAST(delayed_orders AS DOUBLE) / orders END AS delayed_share,

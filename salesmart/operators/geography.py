@@ -135,7 +135,7 @@ def attach_coordinates(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .select(*df.columns, F.col("_c.latitude").alias("latitude"), F.col("_c.longitude").alias("longitude")))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 _LEVEL_ROWS_SQL = """
     SELECT 'city' AS level, city AS place, * FROM sales_lines
     UNION ALL SELECT 'state', state_name, * FROM sales_lines

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 # Row bounds for the lookups broadcast to joins.  A calendar-day lookup has
 # at most one row per day (100,000 rows is over 270 years); the fixed
-# reference tables (products, states, countries, reasons) hold hundreds of
+# lookup tables (products, states, countries, reasons) hold hundreds of
 # rows; the dimensions that grow with the data (customers, addresses,
 # cards) are broadcast only while they stay under 500,000 rows of a key and
 # a few short names, a few tens of megabytes.
 MAX_DAY_ROWS = 100_000
-MAX_REFERENCE_ROWS = 200_000
+MAX_FIXED_ROWS = 200_000
 MAX_GROWING_ROWS = 500_000
 
 

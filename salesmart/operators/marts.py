@@ -6,7 +6,7 @@ NULL on the looked-up side can never match, so they are dropped from that
 side before the shuffle: this keeps a NULL-heavy key from piling up in one
 task without changing any result.
 
-The fixed reference lookups (states, countries, reasons) are broadcast
+The fixed lookup tables (states, countries, reasons) are broadcast
 once their row count is checked against a bound, and so are people and
 stores while they stay small; beyond their bounds, tables that grow with
 the data are left to Catalyst and adaptive execution: sort-merge joins,
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.lookup import MAX_GROWING_ROWS, MAX_REFERENCE_ROWS, bounded_broadcast
+from salesmart.operators.lookup import MAX_GROWING_ROWS, MAX_FIXED_ROWS, bounded_broadcast
 from salesmart.functions import (
     discount_applied,
     gross_total,
@@ -51,9 +51,9 @@ def _lookup(df: DataFrame, key: str) -> DataFrame:
 def dim_addresses(addresses: DataFrame, states: DataFrame, countries: DataFrame) -> DataFrame:
     """Address with its state and country names flattened in."""
     st = bounded_broadcast(_lookup(states.select("pk_state_province", "fk_country_region_code", "state_name"),
-                                   "pk_state_province"), MAX_REFERENCE_ROWS)
+                                   "pk_state_province"), MAX_FIXED_ROWS)
     co = bounded_broadcast(_lookup(countries.select("pk_country_region_code", "country_name"),
-                                   "pk_country_region_code"), MAX_REFERENCE_ROWS)
+                                   "pk_country_region_code"), MAX_FIXED_ROWS)
     return (addresses.select("pk_address", "fk_state_province", "city")
             .join(st, F.col("fk_state_province") == F.col("pk_state_province"), "left")
             .join(co, F.col("fk_country_region_code") == F.col("pk_country_region_code"), "left")
@@ -102,7 +102,7 @@ def dim_sales_reasons(order_reasons: DataFrame, reasons: DataFrame) -> DataFrame
     reason is 'Desconhecido' with a NULL type.  Nothing is deduplicated."""
     rs = bounded_broadcast(_lookup(reasons.select(F.col("pk_sales_reason").alias("_reason"),
                                                   F.col("sales_reason_name").alias("_name"), "reason_type"),
-                                   "_reason"), MAX_REFERENCE_ROWS)
+                                   "_reason"), MAX_FIXED_ROWS)
     return (order_reasons.select("pk_sales_order", "fk_sales_reason")
             .join(rs, F.col("fk_sales_reason") == F.col("_reason"), "left")
             .select("pk_sales_order",
@@ -154,7 +154,7 @@ MART_BUILDERS = {
 }
 
 
-# Reference SQL (DuckDB dialect) for the marts, over the staging models.
+# Equivalent SQL (DuckDB dialect) for the marts, over the staging models.
 MART_SQL = {
     "dim_addresses": """
         SELECT a.pk_address, a.fk_state_province, s.fk_country_region_code, c.country_name, s.state_name, a.city

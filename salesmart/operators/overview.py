@@ -114,7 +114,7 @@ def yearly_gross_sales(fact: DataFrame) -> DataFrame:
             .orderBy("order_year"))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 _TOTALS_SQL = """
        CAST(COALESCE(sum(net_total), 0) AS DECIMAL(38,8)) AS net,
        CAST(COALESCE(sum(gross_total), 0) AS DECIMAL(38,4)) AS gross,

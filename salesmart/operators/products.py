@@ -110,7 +110,7 @@ def promotion_highlights(wide: DataFrame, n: int = 5) -> tuple[DataFrame, DataFr
     return promotion_leader(rows), top_promoted_products(rows, n)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 _SUMMARY_SQL = """
 SELECT product_name, count(DISTINCT pk_sales_order) AS orders,
        CAST(COALESCE(sum(order_quantity), 0) AS BIGINT) AS quantity,

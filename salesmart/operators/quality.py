@@ -209,7 +209,7 @@ def _summarise(violations: DataFrame, uses, check_type: str, measure) -> DataFra
                     F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
 
 
-# Reference SQL (DuckDB dialect) for the checks, over the relations of
+# Equivalent SQL (DuckDB dialect) for the checks, over the relations of
 # STAR_CTES and the raw tables.
 def _text_sql(column: str, table: str) -> str:
     if table in ("stg_dates", "dim_dates") and column == "order_date":

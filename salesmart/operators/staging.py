@@ -232,7 +232,7 @@ OPTIONAL_STAGING_MODELS = {
 }
 
 
-# Reference SQL (DuckDB dialect) for the staging models, one SELECT per
+# Equivalent SQL (DuckDB dialect) for the staging models, one SELECT per
 # model over the raw tables; the marts and analyses build on these.
 def _case(column: str, mapping: dict, default: str | None) -> str:
     def lit(v):

@@ -25,7 +25,7 @@ from salesmart.operators import staging as S
 from salesmart.operators.lookup import (
     MAX_DAY_ROWS,
     MAX_GROWING_ROWS,
-    MAX_REFERENCE_ROWS,
+    MAX_FIXED_ROWS,
     at_most,
     bounded_broadcast,
 )
@@ -75,11 +75,11 @@ def _reason_lookup(reasons: DataFrame) -> DataFrame:
 
 
 def _product_lookup(products: DataFrame) -> DataFrame:
-    """Products are a fixed reference table: broadcast, so the order lines
+    """Products are a fixed lookup table: broadcast, so the order lines
     keep their partitioning by order (and a best-selling product never
     concentrates in one task)."""
     lookup = _lookup(products.select(F.col("pk_product").alias("_product"), "product_name"), "_product")
-    return bounded_broadcast(lookup, MAX_REFERENCE_ROWS)
+    return bounded_broadcast(lookup, MAX_FIXED_ROWS)
 
 
 # The fact's order-level columns: equal for all lines of one header row.
@@ -207,7 +207,7 @@ def wide_from_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
                       marts["dim_dates"])
 
 
-# Reference SQL (DuckDB dialect).  STAR_CTES defines every staging model,
+# Equivalent SQL (DuckDB dialect).  STAR_CTES defines every staging model,
 # mart, sales_wide and sales_lines as common table expressions over the raw
 # tables; each analysis appends its own SELECT.
 SALES_WIDE_SQL = """

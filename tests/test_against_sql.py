@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, run by DuckDB over the same
+"""Every report against equivalent SQL, run by DuckDB over the same
 raw tables at the smallest scale."""
 
 import os
@@ -79,7 +79,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_equivalent_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, sf001), con, sql)
 
@@ -100,6 +100,6 @@ def odd_dir(data_root):
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_equivalent_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, odd_dir), duck(odd_dir), sql)

@@ -48,3 +48,19 @@ def test_money_is_exact(spark):
         else:
             assert r["n"] == (gross * (1 - r["d"])).quantize(Decimal("0.00000001"))
     assert [r["n"] for r in got if r["p"] == Decimal("1.2345") and r["q"] == 3][-1] == Decimal("3.58017345")
+
+
+def test_both_stored_star_plans_agree(spark, data_root):
+    import os
+
+    from salesmart.operators.star import sales_wide
+    for folder in ("sf0.001", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        m = SalesModel(Sources(spark, path))
+        args = [m.mart(n) for n in ("fct_sales_orders", "dim_products", "dim_credit_cards", "dim_sales_reasons",
+                                    "dim_customers", "dim_addresses", "dim_dates")]
+        via_keys = sales_wide(*args, order_keys_first=True)
+        direct = sales_wide(*args, order_keys_first=False)
+        assert rows_of(via_keys) == rows_of(direct) == rows_of(m.wide())

@@ -11,6 +11,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from salesmart import jobs
 
 
@@ -19,8 +21,10 @@ def named_queries() -> dict:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not callable(fn) or not inspect.isfunction(fn):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "source_dir"] and fn.__module__ == jobs.__name__:
+        sig = inspect.signature(fn)
+        returns = sig.return_annotation
+        if (list(sig.parameters) == ["spark", "source_dir"] and fn.__module__ == jobs.__name__
+                and returns in ("DataFrame", DataFrame)):
             out[name] = fn
     return dict(sorted(out.items()))
 

@@ -55,6 +55,7 @@ def _tables_stamp(source_dir: str):
 
 
 def model(spark: SparkSession, source_dir: str) -> SalesModel:
+    """The built model for ``source_dir``, reused while its tables are unchanged."""
     key = (id(spark), source_dir)
     stamp = _tables_stamp(source_dir)
     cached = _MODELS.get(key)

@@ -64,3 +64,23 @@ def test_both_stored_star_plans_agree(spark, data_root):
         via_keys = sales_wide(*args, order_keys_first=True)
         direct = sales_wide(*args, order_keys_first=False)
         assert rows_of(via_keys) == rows_of(direct) == rows_of(m.wide())
+
+
+def test_dedup_reuses_the_order_partitioning(spark, sf001, capsys):
+    """With sort-merge joins forced, the lines are shuffled by order id for
+    the reason and line joins, and the deduplication window adds no
+    exchange of its own."""
+    import re
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        SalesModel(Sources(spark, sf001)).lines().explain()
+        plan = capsys.readouterr().out
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert re.search(r"Exchange hashpartitioning\(pk_sales_order#\d+L?, \d+\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(pk_sales_order#\d+L?, product_name", plan)
+    assert "WindowGroupLimit" in plan

@@ -402,7 +402,8 @@ def _scratch_store(spark: SparkSession, purpose: str) -> TableStore:
 
 def _ensure_marts(spark: SparkSession, source_dir: str) -> TableStore:
     store = _store(spark, source_dir)
-    missing = [n for n in W.MARTS if not store.exists(n)]
+    stored = store.current_all()
+    missing = [n for n in W.MARTS if n not in stored]
     if missing:
         W.write_marts(model(spark, source_dir), store, missing)
     return store

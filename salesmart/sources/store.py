@@ -68,9 +68,28 @@ class TableStore:
         row = m.agg(F.max_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "version").alias("e")).first()
         return None if row is None or row["e"] is None else row["e"].asDict()
 
+    def current_all(self) -> dict[str, dict]:
+        """The current manifest entry of every stored table, in one job."""
+        try:
+            m = (self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                 .parquet(f"{self.root}/_manifest"))
+        except AnalysisException:
+            return {}
+        rows = (m.groupBy("table_name")
+                .agg(F.max_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "version").alias("e")).collect())
+        return {r["table_name"]: r["e"].asDict() for r in rows}
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def read_many(self, names) -> dict[str, DataFrame]:
+        """The current version of several tables, looked up in one job."""
+        entries = self.current_all()
+        missing = [n for n in names if n not in entries]
+        if missing:
+            raise KeyError(f"no committed version of {', '.join(missing)} under {self.root}")
+        return {n: self.spark.read.parquet(self._data_path(n, entries[n]["version"])) for n in names}
+
     def read(self, name: str) -> DataFrame:
         entry = self.current(name)
         if entry is None:

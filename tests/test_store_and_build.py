@@ -125,3 +125,14 @@ def test_dashboard_figures_equal_the_reports(spark, sf001, store):
     kpis = figure("sales_kpis")
     k = O.sales_kpis(lines).first()
     assert kpis[(None, "orders")] == k["orders"] and kpis[(None, "net")] == pytest.approx(float(k["net"]))
+
+
+def test_manifest_lookup_in_one_read(spark, store):
+    store.write("a", spark.range(2))
+    store.write("b", spark.range(3))
+    store.write("a", spark.range(4))
+    entries = store.current_all()
+    assert {n: e["row_count"] for n, e in entries.items()} == {"a": 4, "b": 3}
+    assert {n: df.count() for n, df in store.read_many(["a", "b"]).items()} == {"a": 4, "b": 3}
+    with pytest.raises(KeyError):
+        store.read_many(["a", "missing"])

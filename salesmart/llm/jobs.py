@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import embedding_dedup as ED
 from . import fingerprint as FP
 from . import license_scan as LS
 from . import minhash_dedup as MH
 from . import packing as PK
+from . import passage_dedup as PD
 from . import piece_sampling as PS
 from . import quality as QU
 from . import url_filter as UF
@@ -68,3 +70,14 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose runs of five words are at least 0.8 alike."""
     return MH.near_duplicates(_table(spark, source_dir, "documents"), 0.8)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of vectors with equal labels and a cosine of at least 0.93."""
+    return ED.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), 0.93)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its passages of 50 words or more that near-repeat an earlier document, and the checksum of what is left."""
+    cleaned = PD.without_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"), 50)
+    return cleaned.select("doc_id", "passages", F.array_sort(F.array_distinct("passages.source")).alias("sources"), F.sha2("text", 256).alias("kept_sha256"))

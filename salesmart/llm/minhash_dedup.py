@@ -32,6 +32,13 @@ BANDS, ROWS = 16, 4
 LEADERS = 8
 
 
+def sort_each(values: np.ndarray, owner: np.ndarray) -> None:
+    """Sorts the values of each text in place; a text's values lie together."""
+    cuts = np.flatnonzero(owner[1:] != owner[:-1]) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)]):
+        values[a:b].sort()
+
+
 def word_runs(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of each run of five words; a shorter text has one run, one without words none.
 
@@ -51,8 +58,7 @@ def word_runs(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     whole[:max(0, len(word) - RUN + 1)] = owner[RUN - 1:] == owner[:max(0, len(word) - RUN + 1)]
     keep = whole | first
     run, owner = run[keep], owner[keep]
-    order = np.lexsort((run, owner))
-    run, owner = run[order], owner[order]
+    sort_each(run, owner)
     new = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])])
     nth = np.arange(len(run)) - np.repeat(new, np.diff(new, append=len(run)))
     return mixed(run + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), owner
@@ -91,7 +97,7 @@ def band_keys(documents: DataFrame) -> DataFrame:
     """doc_id, a checksum of the text and the hashes of its signature's bands."""
 
     def sign(batches):
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             texts = batch.column("text")
             text, starts = joined(texts)
             times = signatures(*word_runs(text, starts), len(texts), BANDS * ROWS)
@@ -119,12 +125,12 @@ def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """``pairs`` with the exact likeness of their word runs."""
 
     def runs_of(batches):
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             text, starts = joined(batch.column("text"))
             runs, owner = word_runs(text, starts)
-            order = np.lexsort((runs, owner))
+            sort_each(runs, owner)
             cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)) * 8
-            sorted_runs = runs[order].tobytes()
+            sorted_runs = runs.tobytes()
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([sorted_runs[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "runs"])
 
     def compare(batches):
@@ -154,7 +160,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     part under a negative number drawn from its text. Repeated rows each get a
     row, all alike.
     """
-    own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    own = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     signed = checkpointed(band_keys(own).withColumn("own", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text_sum"), F.lit(2**62)))))
     nodes = signed.groupBy("text_sum").agg(F.min("own").alias("node"))
     nodes = checkpointed(signed.join(nodes, "text_sum").select("doc_id", "own", "node", F.when(F.col("own") == F.col("node"), F.col("bands")).alias("bands")))

@@ -19,6 +19,7 @@ from . import packing as PK
 from . import passage_dedup as PD
 from . import piece_sampling as PS
 from . import quality as QU
+from . import suffix_dedup as SD
 from . import url_filter as UF
 
 
@@ -81,3 +82,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its passages of 50 words or more that near-repeat an earlier document, and the checksum of what is left."""
     cleaned = PD.without_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text"), 50)
     return cleaned.select("doc_id", "passages", F.array_sort(F.array_distinct("passages.source")).alias("sources"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document also stands earlier in the corpus, in strings of 100 bytes, and the checksum of the rest."""
+    cleaned = SD.without_repeated_strings(_table(spark, source_dir, "documents"), 100)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

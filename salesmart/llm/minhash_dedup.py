@@ -150,6 +150,22 @@ def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long, likeness double")
 
 
+def _own_id():
+    """The doc_id, or a negative number drawn from the text."""
+    text_sum = F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    return F.coalesce(F.col("doc_id").cast("long"), -1 - F.pmod(F.xxhash64(text_sum), F.lit(2**62)))
+
+
+def _groups(docs: DataFrame, least: float) -> DataFrame:
+    own = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    signed = checkpointed(band_keys(own).withColumn("own", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text_sum"), F.lit(2**62)))))
+    first = signed.groupBy("text_sum").agg(F.min("own").alias("node"))
+    nodes = checkpointed(signed.join(first, "text_sum").select("doc_id", "own", "node", F.when(F.col("own") == F.col("node"), F.col("bands")).alias("bands")))
+    pairs = checkpointed(candidate_pairs(nodes.where("bands IS NOT NULL").dropDuplicates(["node"])))
+    links = compared(pairs, own.withColumn("node", _own_id())).where(F.col("likeness") >= least).dropDuplicates(["a", "b"])
+    return nodes.join(connected_components(links), "node", "left").withColumn("group_id", F.coalesce("component", "node"))
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row for each document (doc_id, text): its group, and whether it is the one to keep.
 
@@ -160,14 +176,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     part under a negative number drawn from its text. Repeated rows each get a
     row, all alike.
     """
-    own = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    signed = checkpointed(band_keys(own).withColumn("own", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text_sum"), F.lit(2**62)))))
-    nodes = signed.groupBy("text_sum").agg(F.min("own").alias("node"))
-    nodes = checkpointed(signed.join(nodes, "text_sum").select("doc_id", "own", "node", F.when(F.col("own") == F.col("node"), F.col("bands")).alias("bands")))
-    pairs = checkpointed(candidate_pairs(nodes.where("bands IS NOT NULL").dropDuplicates(["node"])))
-    texts = own.withColumn("node", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64(F.unhex(F.md5("text"))), F.lit(2**62))))
-    links = compared(pairs, texts).where(F.col("likeness") >= least).dropDuplicates(["a", "b"])
-    groups = connected_components(links)
-    return (nodes.join(groups, "node", "left")
-            .select("doc_id", F.col("node").alias("same_text_id"), F.coalesce("component", "node").alias("group_id"),
-                    (F.col("own") == F.coalesce("component", "node")).alias("kept")))
+    return _groups(docs, least).select("doc_id", F.col("node").alias("same_text_id"), "group_id", (F.col("own") == F.col("group_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``docs`` with one row for each group of near copies: that of the smallest doc_id.
+
+    Of repeated rows one stays. A document without an id goes only if it is
+    like another.
+    """
+    kept = _groups(docs, least).where("own = group_id").select(F.col("own").alias("near_duplicate_key")).distinct()
+    keyed = docs.withColumns({"near_duplicate_key": _own_id(), "near_duplicate_sum": F.md5(F.coalesce("text", F.lit("")))})
+    return (keyed.join(kept, "near_duplicate_key", "left_semi").dropDuplicates(["near_duplicate_key", "near_duplicate_sum"])
+            .drop("near_duplicate_key", "near_duplicate_sum"))

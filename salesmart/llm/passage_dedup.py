@@ -29,50 +29,55 @@ PART = 64
 _SIDE = 2**15 - 1
 
 
-def runs(word: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of each run of five words."""
+def runs(word: np.ndarray) -> np.ndarray:
+    """A hash of each run of five words, also of those that go from one text into the next."""
     n = max(0, len(word) - RUN + 1)
     run = np.zeros(n, np.uint64)
     for k in range(RUN):
         run = mixed(run + word[k:k + n] + np.uint64(k))
-    return run, np.where(owner[:n] == owner[RUN - 1:RUN - 1 + n], owner[:n], -1)
+    return run
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """Places that hold the leftmost smallest value of some window of ``width`` values."""
-    if len(values) < width:
-        return np.zeros(0, np.int64)
+    """The place of the leftmost smallest value of each window of ``width`` values; the lowest bits don't count."""
     bits = np.uint64(int(width).bit_length())
     low = values >> bits << bits
-    done, step = 1, 1
-    while done < width:
+    done = 1
+    while done < min(width, len(values)):
         step = min(done, width - done)
-        n = len(low) - step
-        low = np.minimum(low[:n], low[step:] + np.uint64(step))
+        low = np.minimum(low[:len(low) - step], low[step:] + np.uint64(step))
         done += step
-    at = np.arange(len(low)) + (low & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
-    return np.unique(at)
+    return np.arange(len(low)) + (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """(left, place, right) of each value that is the smallest, leftmost of equals, of all from left to right, at least ``width``."""
-    places = smallest_in_windows(values, width).tolist()
-    out, open_ = [], []
-    bits = int(width).bit_length()
-    value = [v >> bits for v in values[places].tolist()]
+def compact_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """Rows (left, place, right, text): the value at ``place`` is the smallest, leftmost of equals, from left to right.
 
-    def close(until: int) -> None:
-        k = open_.pop()
-        left = places[open_[-1]] + 1 if open_ else 0
-        out.append((left, places[k], until))
-
-    for k in range(len(places)):
-        while open_ and value[open_[-1]] > value[k]:
-            close(places[k] - 1)
+    Text k holds the values from ``starts[k]`` to before ``ends[k]``; only
+    stretches of at least ``width`` count. The places are those that are
+    smallest in some window of that width, as they alone reach so far.
+    """
+    long = np.flatnonzero(ends - starts >= width)
+    if not len(long):
+        return np.zeros((0, 4), np.int64)
+    at = smallest_in_windows(values, width)
+    valid = np.zeros(len(at) + 1, np.int8)
+    np.add.at(valid, starts[long], 1)
+    np.add.at(valid, ends[long] - width + 1, -1)
+    places = np.unique(at[np.cumsum(valid[:-1]) > 0])
+    size = (values[places] >> np.uint64(int(width).bit_length())).tolist()
+    text = (np.searchsorted(starts[long], places, side="right") - 1).tolist()
+    places, starts, ends = places.tolist(), starts[long].tolist(), ends[long].tolist()
+    left, right, open_ = [0] * len(places), [0] * len(places), []
+    for k, place in enumerate(places):
+        while open_ and (text[open_[-1]] != text[k] or size[open_[-1]] > size[k]):
+            j = open_.pop()
+            right[j] = (place if text[j] == text[k] else ends[text[j]]) - 1
+        left[k] = places[open_[-1]] + 1 if open_ else starts[text[k]]
         open_.append(k)
-    while open_:
-        close(len(values) - 1)
-    return [w for w in out if w[2] - w[0] + 1 >= width]
+    for j in open_:
+        right[j] = ends[text[j]] - 1
+    return np.array([left, places, right, long[text]]).T
 
 
 def windows(docs: DataFrame, least_words: int) -> DataFrame:
@@ -83,16 +88,15 @@ def windows(docs: DataFrame, least_words: int) -> DataFrame:
         for batch in pieces(batches, "text", 1 << 20):
             text, starts = joined(batch.column("text"))
             word, _, _, owner = words(text, starts)
-            run, of = runs(word, owner)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            ids, rows = batch.column("doc_id").to_pylist(), []
+            run, ids = runs(word), batch.column("doc_id").to_numpy()
+            found = []
             for key in range(KEYS):
-                hashes = mixed(run + np.uint64(key + 1) * np.uint64(0xA0761D6478BD642F))
-                for i, doc_id in enumerate(ids):
-                    a, b = first[i], max(first[i], first[i + 1] - RUN + 1)
-                    rows += [(a + c, doc_id, c, min(c - left, _SIDE) << 15 | min(right - c, _SIDE), key) for left, c, right in compact_windows(hashes[a:b], width)]
-            at, doc_id, place, reach, key = np.array(rows, np.int64).reshape(-1, 5).T
-            value = mixed(run[at] ^ key.astype(np.uint64)).view(np.int64) if len(at) else at
+                hashes = mixed(run + mixed(np.array([key + 1], np.uint64)))
+                left, at, right, text_no = compact_windows(hashes, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
+                reach = np.minimum(at - left, _SIDE) << 15 | np.minimum(right - at, _SIDE)
+                found.append((hashes[at].view(np.int64), ids[text_no], at - first[text_no], reach))
+            value, doc_id, place, reach = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(doc_id), pa.array(place.astype(np.int32)), pa.array(reach.astype(np.int32))],
                                              ["run", "doc_id", "place", "reach"])
 

@@ -22,11 +22,14 @@ from salesmart.operators import geography as G
 from salesmart.operators import overview as O
 from salesmart.operators import products as P
 from salesmart.operators import quality as Q
+from salesmart.operators import staging as S
 from salesmart.operators.star import STAR_CTES, SalesModel
 from salesmart.plans import dashboard as D
 from salesmart.plans import warehouse as W
 from salesmart.plans.incremental import IncrementalFact
-from salesmart.sources import Sources, TableStore, default_store_root, raw_row_counts, shared_dir
+from salesmart.sources import (
+    Sources, TableStore, default_store_root, load_geolocation_seed, raw_row_counts, shared_dir,
+)
 from salesmart.sources.raw import file_stamp, table_path
 from salesmart.sources.schemas import RAW_SCHEMAS
 from salesmart.streaming.monthly_revenue import monthly_revenue, start_monthly_revenue
@@ -56,7 +59,7 @@ def _tables_stamp(source_dir: str):
 
 def model(spark: SparkSession, source_dir: str) -> SalesModel:
     """The built model for ``source_dir``, reused while its tables are unchanged."""
-    key = (id(spark), source_dir)
+    key = (spark.sparkContext.applicationId, source_dir)
     stamp = _tables_stamp(source_dir)
     cached = _MODELS.get(key)
     if cached is not None and cached[0] == stamp and None not in stamp:
@@ -400,12 +403,18 @@ def _scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, f"{shared_dir(spark).rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex}")
 
 
+def _build_stamp(source_dir: str) -> str | None:
+    """Names the state of the raw tables; None if it can't be told."""
+    stamp = _tables_stamp(source_dir)
+    return None if None in stamp else uuid.uuid5(uuid.NAMESPACE_URL, repr(stamp)).hex
+
+
 def _ensure_marts(spark: SparkSession, source_dir: str) -> TableStore:
     store = _store(spark, source_dir)
+    stamp = _build_stamp(source_dir)
     stored = store.current_all()
-    missing = [n for n in W.MARTS if n not in stored]
-    if missing:
-        W.write_marts(model(spark, source_dir), store, missing)
+    if stamp is None or any(n not in stored or stored[n]["note"] != stamp for n in W.MARTS):
+        W.write_marts(model(spark, source_dir), store, note=stamp)
     return store
 
 
@@ -416,7 +425,7 @@ def publish_staging_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores the seven marts, replacing each whole, and returns their row counts read back."""
-    return W.write_marts(model(spark, source_dir), _store(spark, source_dir))
+    return W.write_marts(model(spark, source_dir), _store(spark, source_dir), note=_build_stamp(source_dir))
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,13 +438,13 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.warehouse_quality_report(model(spark, source_dir), _store(spark, source_dir))
 
 
-_CACHES: dict[str, D.MartQueryCache] = {}
+_CACHES: dict[tuple[str, str], D.MartQueryCache] = {}
 
 
 def query_marts_cached(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star query over the stored marts, kept and reused until refreshed or an hour old."""
     store = _ensure_marts(spark, source_dir)
-    cache = _CACHES.setdefault(store.root, D.MartQueryCache(store))
+    cache = _CACHES.setdefault((spark.sparkContext.applicationId, store.root), D.MartQueryCache(store))
     return cache.get()
 
 
@@ -444,6 +453,33 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dashboard_refresh(_ensure_marts(spark, source_dir), DASHBOARD_FILTER)
 
 
+# Lookups and staging models that no mart reads -------------------------------
+
+def stg_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees with marital status and gender decoded."""
+    return S.stg_employees(Sources(spark, source_dir)["employee"])
+
+
+def stg_sales_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales people with quota and bonus in whole numbers."""
+    return S.stg_sales_people(Sources(spark, source_dir)["salesperson"])
+
+
+def geolocation_seed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coordinates of places, as looked up under their names as written."""
+    return load_geolocation_seed(spark, table_path(source_dir, "geolocations"))
+
+
+def geo_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and items of each city, state and country, with its coordinates."""
+    return G.geo_points(model(spark, source_dir).lines(), geolocation_seed(spark, source_dir))
+
+
+def attach_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales line with the coordinates of its city."""
+    return G.attach_coordinates(model(spark, source_dir).lines(), geolocation_seed(spark, source_dir))
+
+
 # Yearly cut-offs at which the incremental merge is replayed.
 REPLAY_CUTOFFS = [dt.datetime(year, 1, 1) for year in range(2021, 2027)]
 

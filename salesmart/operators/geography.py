@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import GROSS_TYPE, empty_sum, labels, place_key, ratio
+from salesmart.operators.lookup import MAX_FIXED_ROWS, bounded_broadcast
 from salesmart.operators.customers import top_share
 from salesmart.operators.star import STAR_CTES
 from salesmart.operators.topk import top_rows, top_rows_per_group
@@ -99,7 +100,8 @@ def city_ranking(lines: DataFrame, n: int = 10) -> DataFrame:
 def first_coordinates(geolocations: DataFrame, levels=tuple(LEVELS)) -> DataFrame:
     """One lookup row per (level, place): the coordinates of the place's
     first row by country, state, city, latitude and longitude, so a state
-    or country takes the position of one of its cities.  An aggregation
+    or country takes the position of one of its cities; rows without a
+    position don't count.  An aggregation
     (partial before the shuffle), not a window, so a place with many rows
     never gathers in one task."""
     pairs = ", ".join(f"'{lv}', {LEVELS[lv]}" for lv in levels)
@@ -107,7 +109,7 @@ def first_coordinates(geolocations: DataFrame, levels=tuple(LEVELS)) -> DataFram
     return (geolocations
             .selectExpr(f"stack({len(levels)}, {pairs}) AS (level, place)",
                         "country_name", "state_name", "city", "latitude", "longitude")
-            .where(F.col("place").isNotNull())
+            .where("place IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
             .groupBy("level", "place").agg(first.alias("f"))
             .select("level", "place", F.col("f.latitude").alias("latitude"),
                     F.col("f.longitude").alias("longitude")))
@@ -125,13 +127,14 @@ def geo_points(lines: DataFrame, geolocations: DataFrame, levels=tuple(LEVELS))
 def attach_coordinates(df: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Adds latitude and longitude to every row of ``df`` through its
     'city, state, country' key, each distinct place resolved once; a miss
-    gives NULLs and no row is lost or repeated."""
+    gives NULLs and no row is lost or repeated.  While the lookup is small,
+    the rows of ``df`` stay where they are, however many share a city."""
     places = (gazetteer
               .select(place_key("city", "state_name", "country_name").alias("_place"), "latitude", "longitude")
-              .where(F.col("_place").isNotNull())
+              .where("_place IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
               .groupBy("_place").agg(F.min(F.struct("latitude", "longitude")).alias("_c")))
     keyed = df.withColumn("_place", place_key("city", "state_name", "country_name"))
-    return (keyed.join(places, "_place", "left")
+    return (keyed.join(bounded_broadcast(places, MAX_FIXED_ROWS), "_place", "left")
             .select(*df.columns, F.col("_c.latitude").alias("latitude"), F.col("_c.longitude").alias("longitude")))
 
 

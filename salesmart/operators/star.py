@@ -89,8 +89,7 @@ ORDER_ATTRIBUTES = ["card_type", "customer_full_name", "city", "state_name", "co
 
 
 def sales_wide(fact: DataFrame, products: DataFrame, cards: DataFrame, reasons: DataFrame,
-               customers: DataFrame, addresses: DataFrame, dates: DataFrame,
-               order_keys_first: bool = True) -> DataFrame:
+               customers: DataFrame, addresses: DataFrame, dates: DataFrame) -> DataFrame:
     """The fact mart joined to the six dimension marts.  No fact row is
     lost; an order without reasons has a NULL reason, and an order whose
     date has no midnight dimension row has NULL year and month label.
@@ -101,15 +100,7 @@ def sales_wide(fact: DataFrame, products: DataFrame, cards: DataFrame, reasons:
     again in one join on the order id and the nullable keys (NULL-safe).
     The lines are shuffled twice, for that join and for the reason bridge,
     instead of once per large dimension; the deduplication of
-    ``sales_lines`` reuses the bridge's partitioning by order.
-
-    With ``order_keys_first=False`` the dimensions are joined to the lines
-    directly, which is cheaper when all of them are broadcast."""
-    if not order_keys_first:
-        x = attach_order_attributes(fact, cards, customers, addresses, dates)
-        x = x.join(_product_lookup(products), F.col("fk_product") == F.col("_product"), "left")
-        x = x.join(_reason_lookup(reasons), F.col("pk_sales_order") == F.col("_reason_order"), "left")
-        return x.select(*WIDE_COLUMNS)
+    ``sales_lines`` reuses the bridge's partitioning by order."""
     orders = attach_order_attributes(fact.select(*ORDER_KEYS).distinct(), cards, customers, addresses, dates)
     orders = orders.select(*[F.col(k).alias(f"_o_{k}") for k in ORDER_KEYS], *ORDER_ATTRIBUTES)
     cond = [F.col("pk_sales_order") == F.col("_o_pk_sales_order")]
@@ -210,17 +201,13 @@ class SalesModel:
 
 
 def wide_from_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """``sales_wide`` over stored marts, keyed by mart name.  Stored
-    dimensions are counted from their footers; while every growing one is
-    under its bound they are all broadcast and joined to the lines
-    directly, otherwise through the fact's distinct order keys."""
-    dims = {n: marts[n] for n in GROWING_DIMENSIONS}
-    small = all(at_most(df, MAX_GROWING_ROWS) for df in dims.values())
-    if small:
-        dims = {n: F.broadcast(df) for n, df in dims.items()}
+    """``sales_wide`` over stored marts, keyed by mart name.  A growing
+    dimension gets a broadcast hint while its rows, counted from the stored
+    files' footers, are under the bound."""
+    dims = {n: bounded_broadcast(marts[n], MAX_GROWING_ROWS) for n in GROWING_DIMENSIONS}
     return sales_wide(marts["fct_sales_orders"], marts["dim_products"], dims["dim_credit_cards"],
                       marts["dim_sales_reasons"], dims["dim_customers"], dims["dim_addresses"],
-                      marts["dim_dates"], order_keys_first=not small)
+                      marts["dim_dates"])
 
 
 # Equivalent SQL (DuckDB dialect).  STAR_CTES defines every staging model,

@@ -65,6 +65,9 @@ class IncrementalFact:
         mark = dt.datetime.fromisoformat(state["watermark"]) if state["watermark"] else None
         return mark, state["partitions"]
 
+    def _rows_at_watermark(self) -> int | None:
+        return json.loads(self.store.current(self.table)["note"]).get("rows_at_watermark")
+
     def watermark(self) -> dt.datetime | None:
         return self._state()[0]
 
@@ -88,14 +91,16 @@ class IncrementalFact:
         return fct_sales_orders(stg_sales_order_headers(empty[0]), stg_sales_order_details(empty[1]))
 
     def run(self, headers: DataFrame, details: DataFrame, upto: dt.datetime | None = None) -> bool:
-        """Merges the rows modified after the watermark (and at or before
-        ``upto`` when given).  Returns False when there was nothing new."""
+        """Merges the rows modified since the watermark (and at or before
+        ``upto`` when given).  Rows with the watermark's own time are read
+        again, since a later delivery can share it; orders are replaced
+        whole, so none is doubled.  Returns False when there was nothing new."""
         low, partitions = self._state()
 
         def window(df: DataFrame) -> DataFrame:
             cond = F.lit(True)
             if low is not None:
-                cond = cond & (F.col("modifieddate") > _ntz(low))
+                cond = cond & (F.col("modifieddate") >= _ntz(low))
             if upto is not None:
                 cond = cond & (F.col("modifieddate") <= _ntz(upto))
             return df.where(cond)
@@ -105,6 +110,9 @@ class IncrementalFact:
         high = touched.agg(F.max("modifieddate")).first()[0]
         if high is None:
             return False
+        at_high = touched.where(F.col("modifieddate") == _ntz(high)).count()
+        if high == low and at_high == self._rows_at_watermark():
+            return False
 
         changed = bounded_broadcast(touched.where(F.col("_order").isNotNull()).select("_order").distinct(),
                                     MAX_BROADCAST_CHANGES)
@@ -141,7 +149,8 @@ class IncrementalFact:
                 written = set()
         current = {m: v for m, v in partitions.items() if m not in months}
         current.update({str(m): version for m in written})
-        note = json.dumps({"watermark": high.isoformat(), "partitions": current}, sort_keys=True)
+        note = json.dumps({"watermark": high.isoformat(), "partitions": current, "rows_at_watermark": at_high},
+                          sort_keys=True)
         self.store.commit(self.table, version, note)
         return True
 

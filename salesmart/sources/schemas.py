@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
-    DateType,
     DecimalType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -88,14 +86,14 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # Optional sources: the staging models exist, but no mart reads them.
 OPTIONAL_SCHEMAS: dict[str, StructType] = {
     "employee": _schema(
-        ("businessentityid", ID), ("nationalidnumber", TEXT), ("loginid", TEXT), ("jobtitle", TEXT),
-        ("birthdate", DateType()), ("maritalstatus", TEXT), ("gender", TEXT), ("hiredate", DateType()),
+        ("businessentityid", ID), ("nationalidnumber", ID), ("loginid", TEXT), ("jobtitle", TEXT),
+        ("birthdate", TS), ("maritalstatus", TEXT), ("gender", TEXT), ("hiredate", TS),
         ("salariedflag", FLAG), ("vacationhours", LongType()), ("sickleavehours", LongType()),
         ("currentflag", FLAG), ("modifieddate", TS), ("organizationnode", TEXT),
     ),
     "salesperson": _schema(
         ("businessentityid", ID), ("territoryid", ID), ("salesquota", MONEY), ("bonus", MONEY),
-        ("commissionpct", DoubleType()), ("salesytd", DoubleType()), ("saleslastyear", DoubleType()),
+        ("commissionpct", MONEY), ("salesytd", MONEY), ("saleslastyear", MONEY),
         ("modifieddate", TS),
     ),
 }
@@ -103,7 +101,7 @@ OPTIONAL_SCHEMAS: dict[str, StructType] = {
 # The place-coordinate lookup used by the map.
 GEOLOCATION_SCHEMA = _schema(
     ("city", TEXT), ("state_name", TEXT), ("country_name", TEXT),
-    ("latitude", DoubleType()), ("longitude", DoubleType()),
+    ("latitude", DecimalType(9, 6)), ("longitude", DecimalType(9, 6)),
 )
 
 ALL_SCHEMAS = {**RAW_SCHEMAS, **OPTIONAL_SCHEMAS}

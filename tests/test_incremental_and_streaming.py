@@ -71,6 +71,18 @@ def test_merge_resumes_and_ignores_reruns(spark, store):
     assert rows_of(merge.read()) == rows_of(full_fact(src))
 
 
+def test_second_delivery_with_the_watermarks_time_is_merged(spark, store):
+    src = make_sources(spark, history())
+    h, d = src["salesorderheader"], src["salesorderdetail"]
+    last = d.agg(F.max("modifieddate")).first()[0]
+    late = d.where(F.col("modifieddate") == F.lit(last)).limit(1)
+    late_id = late.first()["salesorderdetailid"]
+    merge = IncrementalFact(store)
+    merge.run(h.where(F.col("modifieddate") <= F.lit(last)), d.where(F.col("salesorderdetailid") != late_id))
+    merge.run(h, d)
+    assert rows_of(merge.read()) == rows_of(full_fact(src))
+
+
 def test_stream_restarts_without_losing_or_doubling(spark, tmp_path):
     src_rows = history()
     schema = RAW_SCHEMAS["salesorderdetail"]

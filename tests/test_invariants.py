@@ -50,7 +50,7 @@ def test_money_is_exact(spark):
     assert [r["n"] for r in got if r["p"] == Decimal("1.2345") and r["q"] == 3][-1] == Decimal("3.58017345")
 
 
-def test_both_stored_star_plans_agree(spark, data_root):
+def test_stored_and_staged_stars_agree(spark, data_root):
     import os
 
     from salesmart.operators.star import sales_wide
@@ -61,9 +61,7 @@ def test_both_stored_star_plans_agree(spark, data_root):
         m = SalesModel(Sources(spark, path))
         args = [m.mart(n) for n in ("fct_sales_orders", "dim_products", "dim_credit_cards", "dim_sales_reasons",
                                     "dim_customers", "dim_addresses", "dim_dates")]
-        via_keys = sales_wide(*args, order_keys_first=True)
-        direct = sales_wide(*args, order_keys_first=False)
-        assert rows_of(via_keys) == rows_of(direct) == rows_of(m.wide())
+        assert rows_of(sales_wide(*args)) == rows_of(m.wide())
 
 
 def test_dedup_reuses_the_order_partitioning(spark, sf001, capsys):

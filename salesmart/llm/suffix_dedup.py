@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .batches import joined, pieces
 from .merges import mixed
 from .passage_dedup import smallest_in_windows
-from .storage import checkpointed
+from .storage import stored
 
 SEED = 24
 #: Stretches sorted together in one suffix array, about 130 bytes each.
@@ -202,8 +202,8 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 
     found = docs.mapInArrow(find, "seed long, check long, doc_id long, at long, n int")
     twice = found.groupBy("seed").agg(F.count("*").alias("c")).where("c > 1").select("seed")
-    hits = checkpointed(found.join(twice, "seed"))
-    firsts = checkpointed(hits.groupBy("seed", "check", "n").agg(F.min(F.struct("doc_id", "at")).alias("first")))
+    hits = stored(found.join(twice, "seed"))
+    firsts = stored(hits.groupBy("seed", "check", "n").agg(F.min(F.struct("doc_id", "at")).alias("first")))
     copies = hits.join(firsts, ["seed", "check", "n"]).where(F.struct("doc_id", "at") > F.col("first"))
     whole = copies.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("n") + width - 1).alias("end"))
     varied = firsts.groupBy("seed").agg(F.count("*").alias("c")).where("c > 1").select("seed")
@@ -216,7 +216,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             seed, ids, at, text = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(seed, pa.int64()), pa.array(ids, pa.int64()), pa.array(at, pa.int64()), pa.array(text, pa.binary())], ["seed", "doc_id", "at", "bytes"])
 
-    cut = checkpointed(docs.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut_out, "seed long, doc_id long, at long, bytes binary"))
+    cut = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut_out, "seed long, doc_id long, at long, bytes binary"))
     return whole.unionByName(repeated_in_stretches(cut, width))
 
 

@@ -8,8 +8,10 @@ signatures agree in a coordinate as often as their documents are alike.
 
 Documents that agree in a whole band of coordinates are compared word run by
 word run, and linked from a likeness of 0.8 on. Equal texts are one from the
-start. In a band where very many agree, each is compared with the band's
-leaders instead of with all others.
+start. In a band where very many agree, each is first compared with the band's
+leaders only. Where that leaves a band in several groups, its documents meet
+again by their rarest word runs: two texts that are alike enough share one of
+these for certain, so no link between the groups is lost.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from pyspark.sql import functions as F
 from .batches import joined, pieces, words
 from .components import connected_components
 from .merges import mixed
-from .storage import checkpointed
+from .storage import checkpointed, stored
 
 RUN = 5
 BANDS, ROWS = 16, 4
-#: In each band, a document is compared with so many others: with all where fewer agree.
+#: Documents of each band that all others in it are compared with at first.
 LEADERS = 8
 
 
@@ -150,6 +152,36 @@ def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long, likeness double")
 
 
+def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b), a < b, that may still link different ``groups`` within bands of more nodes than leaders serve.
+
+    With all runs ordered from rare to frequent, two texts of a likeness of
+    ``least`` share one among the first 1 - ``least`` of either. Such a run
+    brings together the nodes outside its largest group with all others, so
+    neither a large group nor a frequent passage yields all its pairs.
+    """
+
+    def single_runs(batches):
+        for batch in pieces(batches, "text", 1 << 20):
+            runs, owner = word_runs(*joined(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner)), pa.array(runs.view(np.int64))], ["node", "run"])
+
+    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    buckets = grouped.select("node", "component", F.explode("bands").alias("band"))
+    apart = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    open_nodes = buckets.join(apart.where((F.col("n") > LEADERS + 1) & (F.col("low") < F.col("high"))), "band", "left_semi").select("node", "component").distinct()
+    open_nodes = checkpointed(open_nodes)
+    runs = stored(documents.join(open_nodes, "node", "left_semi").select("node", "text").mapInArrow(single_runs, "node long, run long"))
+    ordered = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("n", "run"))).alias("runs"))
+    rarest = F.slice("runs", F.lit(1), (F.size("runs") - F.ceil(F.size("runs") * least - 1e-6) + 1).cast("int"))
+    keyed = stored(ordered.select("node", F.explode(rarest).alias("r")).where("r.n > 1").select("node", "r.run").join(open_nodes, "node"))
+    largest = (keyed.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("run", "largest"))
+    outside = keyed.join(largest, "run").where("component <> largest").select("run", F.col("node").alias("x"), F.col("component").alias("x_component"))
+    return (outside.join(keyed, "run").where("component <> x_component")
+            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+
+
 def _own_id():
     """The doc_id, or a negative number drawn from the text."""
     text_sum = F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
@@ -161,9 +193,15 @@ def _groups(docs: DataFrame, least: float) -> DataFrame:
     signed = checkpointed(band_keys(own).withColumn("own", F.coalesce("doc_id", -1 - F.pmod(F.xxhash64("text_sum"), F.lit(2**62)))))
     first = signed.groupBy("text_sum").agg(F.min("own").alias("node"))
     nodes = checkpointed(signed.join(first, "text_sum").select("doc_id", "own", "node", F.when(F.col("own") == F.col("node"), F.col("bands")).alias("bands")))
-    pairs = checkpointed(candidate_pairs(nodes.where("bands IS NOT NULL").dropDuplicates(["node"])))
-    links = compared(pairs, own.withColumn("node", _own_id())).where(F.col("likeness") >= least).dropDuplicates(["a", "b"])
-    return nodes.join(connected_components(links), "node", "left").withColumn("group_id", F.coalesce("component", "node"))
+    banded, texts = nodes.where("bands IS NOT NULL").dropDuplicates(["node"]), own.withColumn("node", _own_id())
+    linked = lambda pairs: checkpointed(compared(pairs, texts).where(F.col("likeness") >= least).select("a", "b").distinct())
+    pairs = checkpointed(candidate_pairs(banded))
+    links = linked(pairs)
+    groups = connected_components(links)
+    more = linked(checkpointed(pairs_beyond_leaders(banded, groups, texts, least).join(pairs, ["a", "b"], "left_anti")))
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
+    return nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -39,6 +39,16 @@ def test_groups_are_those_of_brute_force(documents):
     assert [got[i].kept for i in range(len(texts))] == [g == i for i, g in enumerate(group)]
 
 
+def test_crowded_bands_lose_no_link(documents):
+    """Made-up texts that share a long passage, so that many agree in a band, and near copies among those with high ids."""
+    passage = text(150)
+    unlike = [f"{passage} {text(60)}" for _ in range(60)]
+    copies = [changed(t, 3) for t in unlike[20:]]
+    got = {r.doc_id: r.group_id for r in near_duplicates(documents(enumerate(unlike + copies))).collect()}
+    assert all(likeness(a, b) >= 0.8 for a, b in zip(unlike[20:], copies))
+    assert got == {**{i: i for i in range(60)}, **{60 + i: 20 + i for i in range(40)}}
+
+
 def test_odd_rows_and_one_row_for_each_group(documents):
     a = text()
     rows = [(5, a), (5, a), (7, changed(a, 1)), (None, text()), (1, None), (2, ""), (3, " "), (None, a)]

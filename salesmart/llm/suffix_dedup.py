@@ -27,8 +27,8 @@ from .passage_dedup import smallest_in_windows
 from .storage import stored
 
 SEED = 24
-#: Stretches sorted together in one suffix array, about 130 bytes each.
-STRETCHES = 20_000
+#: Stretches sorted together in one suffix array, about 130 bytes each: on average, and at most for one seed.
+USUAL, STRETCHES = 5_000, 20_000
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -157,7 +157,7 @@ def repeated_in_stretches(cut: DataFrame, width: int) -> DataFrame:
     """Spans (doc_id, start, end) of the strings in ``cut`` (seed, doc_id, at, bytes) that also start earlier in it."""
     seeds = cut.groupBy("seed").agg(F.count("*").alias("n"))
     crowded = seeds.where(F.col("n") > STRETCHES).select("seed")
-    groups = max(1, cut.count() // STRETCHES)
+    groups = max(1, cut.count() // USUAL)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("at", "ascending")])
@@ -194,7 +194,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """Spans (doc_id, start, end) of bytes that strings of ``width`` bytes cover which also start earlier."""
 
     def find(batches):
-        for batch in pieces(batches, "text", 1 << 20):
+        for batch in pieces(batches, "text", 1 << 17):  # small enough for the processor's cache
             text, starts = joined(batch.column("text"))
             seed, check, at, n, owner = stretches(text, starts, width)
             yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(check.view(np.int64)), batch.column("doc_id").take(pa.array(owner)),

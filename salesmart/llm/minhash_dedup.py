@@ -159,6 +159,8 @@ def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFra
     ``least`` share one among the first 1 - ``least`` of either. Such a run
     brings together the nodes outside its largest group with all others, so
     neither a large group nor a frequent passage yields all its pairs.
+    The first run that two texts share must leave both enough runs for that
+    likeness.
     """
 
     def single_runs(batches):
@@ -174,11 +176,13 @@ def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFra
     runs = stored(documents.join(open_nodes, "node", "left_semi").select("node", "text").mapInArrow(single_runs, "node long, run long"))
     ordered = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("n", "run"))).alias("runs"))
     rarest = F.slice("runs", F.lit(1), (F.size("runs") - F.ceil(F.size("runs") * least - 1e-6) + 1).cast("int"))
-    keyed = stored(ordered.select("node", F.explode(rarest).alias("r")).where("r.n > 1").select("node", "r.run").join(open_nodes, "node"))
+    keyed = stored(ordered.select("node", F.size("runs").alias("size"), F.posexplode(rarest).alias("place", "r")).where("r.n > 1")
+                   .select("node", "r.run", (F.col("size") - F.col("place")).alias("left"), "size").join(open_nodes, "node"))
     largest = (keyed.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run")
                .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("run", "largest"))
-    outside = keyed.join(largest, "run").where("component <> largest").select("run", F.col("node").alias("x"), F.col("component").alias("x_component"))
-    return (outside.join(keyed, "run").where("component <> x_component")
+    outside = keyed.join(largest, "run").where("component <> largest").select("run", F.col("node").alias("x"), F.col("component").alias("x_component"), F.col("left").alias("x_left"), F.col("size").alias("x_size"))
+    enough = F.least("left", "x_left") >= (F.col("size") + F.col("x_size")) * (least / (1 + least)) - 1e-6
+    return (outside.join(keyed, "run").where((F.col("component") != F.col("x_component")) & enough)
             .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
 
 

@@ -7,8 +7,8 @@ compact window stands for very many passages; only spans of at least the
 wanted length count, about two for each such length of text.
 
 Windows with equal smallest runs are joined: each with that of the earliest
-document that has one, not with all. Where the two, laid over each other at
-the run, agree in a long enough stretch, the words are compared one by one.
+document that has one, not with all. Around them, all runs of the two
+documents are compared, so words may be put in, left out or replaced.
 """
 
 from __future__ import annotations
@@ -113,8 +113,8 @@ def candidates(found: DataFrame, least_words: int) -> DataFrame:
     left = F.least(F.floor(F.col("reach") / 2**15), F.floor(F.col("source_reach") / 2**15))
     right = F.least(F.col("reach") % 2**15, F.col("source_reach") % 2**15)
     near = both.select("doc_id", "source", (F.col("source_place") - F.col("place")).alias("shift"), "place", left.alias("left"), right.alias("right")).where(F.col("left") + F.col("right") + 1 >= width)
-    return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - F.least("left", F.lit(least_words))).alias("first"),
-                                                         F.max(F.col("place") + F.least("right", F.lit(least_words)) + RUN - 1).alias("last"))
+    return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"),
+                                                         F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last"))
 
 
 def source_parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -134,47 +134,85 @@ def source_parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(lists, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut, "source long, part long, words binary").dropDuplicates(["source", "part"])
 
 
-def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the most equal words over four times the others: at least 0.8 of it is equal."""
-    total = np.r_[0, np.cumsum(np.where(equal, 1, -4))]
-    low = np.minimum.accumulate(total)
-    end = int((total - low).argmax())
-    return int(np.flatnonzero(total[:end + 1] == low[end])[-1]), end
+def places_held(run: np.ndarray, expected: np.ndarray, held: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where each run stands among the ``held`` ones, which start at ``at``: the place nearest to the expected one, or -1."""
+    order = np.lexsort((at, held))
+    held, at = held[order], at[order]
+    low, high = np.searchsorted(held, run), np.searchsorted(held, run, side="right")
+    number = np.cumsum(np.r_[0, held[1:] != held[:-1]]) if len(held) else held.astype(np.int64)
+    found = np.flatnonzero(high > low)
+    low, high, wanted = low[found], high[found], np.clip(expected[found], 0, 2**31)
+    after = np.searchsorted(number << 32 | at, number[low] << 32 | wanted)
+    before, after = np.clip(after - 1, low, high - 1), np.clip(after, low, high - 1)
+    out = np.full(len(run), -1)
+    out[found] = np.where(wanted - at[before] <= at[after] - wanted, at[before], at[after])
+    return out
+
+
+def alike_stretches(place: np.ndarray, source_place: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """First word and end of all stretches, joined where they overlap, that begin and end with shared runs and are at least 0.8 alike.
+
+    That is so where the shared runs are at least four times those that only
+    one side has, which lie in the gaps between the shared ones.
+    """
+    if not len(place):
+        return []
+    gaps = np.diff(place) - 1 + np.abs(np.diff(source_place) - 1)
+    total = np.arange(len(place)) - 4 * np.cumsum(np.r_[0, gaps])
+    best_after = np.maximum.accumulate(total[::-1])[::-1]
+    furthest = np.searchsorted(-best_after, 1 - total, side="right") - 1
+    out: list[tuple[int, int]] = []
+    for first, end in zip(place.tolist(), (place[furthest] + RUN).tolist()):
+        if end - first >= least_words:
+            if out and first <= out[-1][1]:
+                out[-1] = out[-1][0], max(end, out[-1][1])
+            else:
+                out.append((first, end))
+    return out
 
 
 def repeated_stretches(word: np.ndarray, tests: list[dict], least_words: int) -> list[tuple[int, int, int]]:
-    """(first word, end, source) of the stretches that the tests confirm."""
+    """(first word, end, source) of the stretches that near-repeat a source; each test holds the shifts and words to try."""
     out = []
     for t in tests:
-        held = np.concatenate([np.frombuffer(p["words"], np.uint64) for p in sorted(t["parts"], key=lambda p: p["part"])])
-        start = min(p["part"] for p in t["parts"]) * PART
-        first, last = max(t["first"], start - t["shift"], 0), min(t["last"] + 1, len(word), start + len(held) - t["shift"])
-        while last - first >= least_words:
-            a = first + t["shift"] - start
-            begin, end = best_stretch(word[first:last] == held[a:a + last - first])
-            if end - begin < least_words:
-                break
-            out.append((first + begin, first + end, t["source"]))
-            first += end
-    return sorted(out)
+        parts = sorted(t["parts"], key=lambda p: p["part"])
+        pieces_held = [np.frombuffer(p["words"], np.uint64) for p in parts]
+        at = np.concatenate([p["part"] * PART + np.arange(len(w)) for p, w in zip(parts, pieces_held)])
+        held = runs(np.concatenate(pieces_held))
+        whole = at[RUN - 1:] - at[:len(held)] == RUN - 1
+        held, at = held[whole], at[:len(held)][whole]
+        first = max(t["first"], 0)
+        run = runs(word[first:t["last"] + 1])
+        place = first + np.arange(len(run))
+        drift = max(least_words, (t["last"] - first) // 4)  # more words than this can't be put in or left out
+        shifts = np.sort(t["shifts"])
+        for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > drift) + 1):
+            source_place = places_held(run, place + int(np.median(near)), held, at)
+            shift = source_place - place
+            shared = (source_place >= 0) & (shift >= near[0] - drift) & (shift <= near[-1] + drift)
+            out += [(a, b, t["source"]) for a, b in alike_stretches(place[shared], source_place[shared], least_words)]
+    return sorted(set(out))
 
 
 def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text and any others) with repeated passages cut out of ``text``, and ``passages``.
 
-    A passage goes if at least ``least_words`` words of it stand, four fifths
-    of them unchanged and in place, in a document with a smaller doc_id, which
-    keeps it. ``passages`` lists first word, end and source of each. Texts
+    A passage of at least ``least_words`` words goes if its runs of five words
+    are at least 0.8 alike (shared ones by all) with those of a passage in a
+    document with a smaller doc_id, which keeps it. It begins and ends with
+    shared runs. ``passages`` lists first word, end and source of each. Texts
     without any stay as they are, and so do null texts and documents without
     an id. Repeated rows are treated alike.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     tests = checkpointed(candidates(windows(own, least_words), least_words))
     span = F.sequence(F.floor(F.greatest(F.col("first") + F.col("shift"), F.lit(0)) / PART), F.floor(F.greatest(F.col("last") + F.col("shift"), F.lit(0)) / PART))
-    needs = tests.withColumn("part", F.explode(span))
+    pairs = tests.groupBy("doc_id", "source").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("shift").alias("shifts"),
+                                                  F.array_distinct(F.flatten(F.collect_list(span))).alias("parts"))
+    needs = pairs.withColumn("part", F.explode("parts")).drop("parts")
     parts = source_parts(own, needs.select("source", "part").distinct())
-    each = needs.join(parts, ["source", "part"]).groupBy("doc_id", "source", "shift", "first", "last").agg(F.collect_list(F.struct("part", "words")).alias("parts"))
-    lists = each.groupBy(F.col("doc_id").alias("tested_id")).agg(F.collect_list(F.struct("source", "shift", "first", "last", "parts")).alias("tests"))
+    each = needs.join(parts, ["source", "part"]).groupBy("doc_id", "source").agg(*(F.first(c).alias(c) for c in ("first", "last", "shifts")), F.collect_list(F.struct("part", "words")).alias("parts"))
+    lists = each.groupBy(F.col("doc_id").alias("tested_id")).agg(F.collect_list(F.struct("source", "shifts", "first", "last", "parts")).alias("tests"))
     names = [c for c in docs.columns if c != "passages"]
     at = names.index("text")
 

@@ -80,3 +80,15 @@ def test_repeated_passages_go_and_all_else_stays(documents):
     assert all(got[i].text == texts[i] and not got[i].passages for i in (1, 4, 5, 6, None, 7))
     assert got[2].score == -1.0 and got[2].lang == "en"
     assert without_repeated_passages(documents([]), 50).count() == 0
+
+
+def test_passages_with_words_put_in_or_left_out(documents):
+    passage, long = prose(80).split(), prose(270).split()
+    more = passage[:40] + ["more"] + passage[40:]
+    less = passage[:40] + passage[41:]
+    often = [w for k in range(0, 270, 45) for w in [*long[k:k + 45], "more"]][:-1]
+    before, after = prose(20), prose(20)
+    rows = [(1, f"{prose(30)} {' '.join(passage)} {prose(30)}"), (2, " ".join(long))]
+    rows += [(k, f"{before} {' '.join(words)} {after}") for k, words in ((3, more), (4, less), (5, often))]
+    got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
+    assert [{(p.first_word, p.end) for p in got[k].passages if p.source < 3} for k in (3, 4, 5)] == [{(20, 101)}, {(20, 99)}, {(20, 295)}]

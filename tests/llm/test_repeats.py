@@ -92,3 +92,10 @@ def test_passages_with_words_put_in_or_left_out(documents):
     rows += [(k, f"{before} {' '.join(words)} {after}") for k, words in ((3, more), (4, less), (5, often))]
     got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
     assert [{(p.first_word, p.end) for p in got[k].passages if p.source < 3} for k in (3, 4, 5)] == [{(20, 101)}, {(20, 99)}, {(20, 295)}]
+
+
+def test_shorter_passage_before_a_longer_one(documents):
+    short, long = prose(60), prose(100)
+    rows = [(1, f"{short} {prose(20)} {long}"), (2, f"{short} {prose(20)} {long}")]
+    got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
+    assert [(p.first_word, p.end) for p in got[2].passages] == [(0, 60), (80, 180)]

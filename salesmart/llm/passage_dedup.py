@@ -1,14 +1,13 @@
 """Passages that near-repeat a passage of an earlier document.
 
-Each run of five words gets a hash under several keys. The Cartesian tree
-over a document's hashes groups its passages: all those within a tree node's
-span that hold the node's run share that run as their smallest. Such a
-compact window stands for very many passages; only spans of at least the
-wanted length count, about two for each such length of text.
-
-Windows with equal smallest runs are joined: each with that of the earliest
-document that has one, not with all. Around them, all runs of the two
-documents are compared, so words may be put in, left out or replaced.
+Two passages that are alike enough share a long row of five-word runs without
+a change. Of each row of that length, the run with the smallest hash is
+picked, so both passages pick it. Places with equal picked runs meet: each
+with the earliest, and where the words around part from that one, again with
+the earliest of those that go on alike.
+
+Around such places, all runs of the two documents are compared, so words may
+be put in, left out or replaced.
 """
 
 from __future__ import annotations
@@ -20,13 +19,11 @@ from pyspark.sql import functions as F
 
 from .batches import joined, pieces, words
 from .merges import mixed
-from .storage import checkpointed
+from .storage import checkpointed, stored
 
 RUN = 5
-KEYS = 2
 #: Words that are read and compared as one piece of a source document.
 PART = 64
-_SIDE = 2**15 - 1
 
 
 def runs(word: np.ndarray) -> np.ndarray:
@@ -80,41 +77,109 @@ def compact_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, wi
     return np.array([left, places, right, long[text]]).T
 
 
-def windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """run, doc_id, place and how far the window reaches to either side, packed as ``reach``."""
-    width = least_words - RUN + 1
+def sure_runs(least_words: int) -> int:
+    """How many runs in a row two passages of ``least_words`` words share at least, if they are 0.8 alike.
+
+    Each place where they differ costs either side four runs or more, so
+    passages that differ in k places share at least 32 k runs, in k + 1 rows.
+    """
+    n = least_words - RUN + 1
+    return min(n, *(int(np.ceil(max(32 * k, 0.8 * (n + 4 * k)) / (k + 1))) for k in range(1, n + 1)))
+
+
+def seeds(docs: DataFrame, width: int) -> DataFrame:
+    """run, doc_id and place of the runs that are the smallest of ``width`` in a row: equal rows have equal ones."""
 
     def find(batches):
         for batch in pieces(batches, "text", 1 << 20):
             text, starts = joined(batch.column("text"))
             word, _, _, owner = words(text, starts)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            run, ids = runs(word), batch.column("doc_id").to_numpy()
-            found = []
-            for key in range(KEYS):
-                hashes = mixed(run + mixed(np.array([key + 1], np.uint64)))
-                left, at, right, text_no = compact_windows(hashes, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
-                reach = np.minimum(at - left, _SIDE) << 15 | np.minimum(right - at, _SIDE)
-                found.append((hashes[at].view(np.int64), ids[text_no], at - first[text_no], reach))
-            value, doc_id, place, reach = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(doc_id), pa.array(place.astype(np.int32)), pa.array(reach.astype(np.int32))],
-                                             ["run", "doc_id", "place", "reach"])
+            run = runs(word)
+            _, at, _, text_no = compact_windows(run, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
+            yield pa.RecordBatch.from_arrays([pa.array(run[at].view(np.int64)), batch.column("doc_id").take(pa.array(text_no)), pa.array((at - first[text_no]).astype(np.int32))],
+                                             ["run", "doc_id", "place"])
+
+    return docs.mapInArrow(find, "run long, doc_id long, place int")
 
-    return docs.mapInArrow(find, "run long, doc_id long, place int, reach int")
 
+def binaries(rows: np.ndarray) -> pa.Array:
+    """Each row of numbers as bytes."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
-def candidates(found: DataFrame, least_words: int) -> DataFrame:
+
+def surroundings(docs: DataFrame, hits: DataFrame, side: int) -> DataFrame:
+    """``hits`` with ``around``: short hashes of the words of the run and of ``side`` words before and after; 0 outside the text."""
+
+    def cut(batches):
+        for batch in pieces(batches, "text", 1 << 20):
+            text, starts = joined(batch.column("text"))
+            word, _, _, owner = words(text, starts)
+            first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            short = np.r_[np.maximum(word >> np.uint64(48), np.uint64(1)).astype(np.uint16), np.uint16(0)]
+            hits = batch.column("hits")
+            text_no, hit = np.repeat(np.arange(batch.num_rows), hits.value_lengths().to_numpy()), hits.flatten()
+            at = (first[text_no] + hit.field("place").to_numpy())[:, None] + np.arange(-side, side + RUN)
+            around = short[np.where((at >= first[text_no, None]) & (at < first[text_no + 1, None]), at, len(word))]
+            yield pa.RecordBatch.from_arrays([hit.field("run"), batch.column("doc_id").take(pa.array(text_no)), hit.field("place"), binaries(around)], ["run", "doc_id", "place", "around"])
+
+    lists = hits.groupBy("doc_id").agg(F.collect_set(F.struct("run", "place")).alias("hits"))
+    return docs.join(lists, "doc_id").select("doc_id", "text", "hits").mapInArrow(cut, "run long, doc_id long, place int, around binary")
+
+
+def earlier_places(hits: DataFrame, least_words: int) -> DataFrame:
+    """doc_id, place, source and source_place where enough words around a run stand in an earlier document.
+
+    All places of a run meet the earliest one. Those that part from it within
+    ``least_words`` words meet again, grouped by the words up to and with the
+    first that differs, on either side. So each wording finds its own earliest
+    source, however many other texts have the run.
+    """
+    side, sure = least_words - RUN, sure_runs(least_words) + RUN - 1
+    weights = np.random.default_rng(5).integers(1, 2**63, 2 * side + RUN, np.uint64) | np.uint64(1)
+    offset = np.arange(-side, side + RUN)
+
+    def compare(batches):
+        for batch in batches:
+            around, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, len(offset)) for c in ("around", "source_around"))
+            low, high, ids, place, source, source_place = (batch.column(c).to_numpy() for c in ("before", "after", "doc_id", "place", "source", "source_place"))
+            differ = np.pad((around != other) | (around == 0), ((0, 0), (1, 1)), constant_values=True)
+            before, after = differ[:, side::-1].argmax(1), differ[:, side + RUN + 1:].argmax(1)
+            near = np.flatnonzero((before + after + RUN >= sure) & (ids != source))
+            none = pa.nulls(len(near), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.zeros(len(near), np.int64), low[near], high[near], ids[near], place[near])] + [none, pa.array(source[near]), pa.array(source_place[near])], names)
+            for new_low, new_high, word in ((before + 1, high, side - before - 1), (low, after + 1, side + RUN + after)):
+                rows = np.flatnonzero(new_low + new_high + RUN <= least_words)
+                rows = rows[around[rows, word[rows]] > 0]
+                new_low, new_high = new_low[rows].astype(np.int32), new_high[rows].astype(np.int32)
+                inside = (offset >= -new_low[:, None]) & (offset < RUN + new_high[:, None])
+                key = mixed((mixed(around[rows].astype(np.uint64) + weights) * inside).sum(1, dtype=np.uint64) + (new_low * 65536 + new_high).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(new_low), pa.array(new_high), pa.array(ids[rows]), pa.array(place[rows]), binaries(around[rows]),
+                                                  pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int32())], names)
+
+    names = ["run", "before", "after", "doc_id", "place", "around", "source", "source_place"]
+    rows, found = hits.withColumns({"before": F.lit(0), "after": F.lit(0)}), None
+    while True:
+        first = F.min(F.struct("doc_id", "place", "around")).alias("first")
+        firsts = rows.groupBy("run").agg(first, F.max("doc_id").alias("latest")).where("first.doc_id < latest")
+        firsts = firsts.select("run", F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place"), F.col("first.around").alias("source_around"))
+        later = rows.select("run", "before", "after", "doc_id", "place", "around").join(firsts, "run").where("doc_id > source OR doc_id = source AND place > source_place")
+        met = stored(later.mapInArrow(compare, "run long, before int, after int, doc_id long, place int, around binary, source long, source_place int"))
+        here = met.where("source IS NOT NULL").select("doc_id", "place", "source", "source_place")
+        found = here if found is None else found.unionByName(here)
+        rows = met.where("source IS NULL").dropDuplicates(["run", "doc_id", "place"])
+        if met.where("source IS NULL").isEmpty():
+            return found
+
+
+def candidates(docs: DataFrame, least_words: int) -> DataFrame:
     """Stretches of words (first, last) that may repeat an earlier document ``source``, ``shift`` words further on."""
-    width = least_words - RUN + 1
-    shared = found.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")).where("source < latest").drop("latest")
-    hits = checkpointed(found.join(shared, "run"))
-    origin = hits.where("doc_id = source").groupBy("run").agg(F.min(F.col("place").cast("long") * 2**30 + F.col("reach")).alias("o"))
-    both = hits.where("doc_id > source").join(origin, "run").withColumns({"source_place": F.floor(F.col("o") / 2**30), "source_reach": F.col("o") % 2**30})
-    left = F.least(F.floor(F.col("reach") / 2**15), F.floor(F.col("source_reach") / 2**15))
-    right = F.least(F.col("reach") % 2**15, F.col("source_reach") % 2**15)
-    near = both.select("doc_id", "source", (F.col("source_place") - F.col("place")).alias("shift"), "place", left.alias("left"), right.alias("right")).where(F.col("left") + F.col("right") + 1 >= width)
-    return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"),
-                                                         F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last"))
+    found = seeds(docs, sure_runs(least_words))
+    shared = found.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("run")
+    hits = stored(surroundings(docs, found.join(shared, "run"), least_words - RUN))
+    near = earlier_places(hits, least_words).withColumn("shift", F.col("source_place") - F.col("place"))
+    return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last"))
 
 
 def source_parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -205,7 +270,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFra
     an id. Repeated rows are treated alike.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    tests = checkpointed(candidates(windows(own, least_words), least_words))
+    tests = checkpointed(candidates(own, least_words))
     span = F.sequence(F.floor(F.greatest(F.col("first") + F.col("shift"), F.lit(0)) / PART), F.floor(F.greatest(F.col("last") + F.col("shift"), F.lit(0)) / PART))
     pairs = tests.groupBy("doc_id", "source").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("shift").alias("shifts"),
                                                   F.array_distinct(F.flatten(F.collect_list(span))).alias("parts"))

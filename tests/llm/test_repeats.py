@@ -99,3 +99,11 @@ def test_shorter_passage_before_a_longer_one(documents):
     rows = [(1, f"{short} {prose(20)} {long}"), (2, f"{short} {prose(20)} {long}")]
     got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
     assert [(p.first_word, p.end) for p in got[2].passages] == [(0, 60), (80, 180)]
+
+
+def test_passage_whose_parts_all_stand_in_earlier_documents(documents):
+    passage = prose(60).split()
+    parts = [" ".join(passage[k:k + 35]) for k in (0, 12, 25)]
+    rows = [(1, f" {prose(20)} ".join(parts)), (2, f"{parts[1]} {prose(30)}"), (50, f"{prose(20)} {' '.join(passage)}"), (90, f"{' '.join(passage)} {prose(20)}")]
+    got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
+    assert [(p.first_word, p.end, p.source) for p in got[90].passages] == [(0, 60, 50)] and not got[50].passages

@@ -107,3 +107,14 @@ def test_passage_whose_parts_all_stand_in_earlier_documents(documents):
     rows = [(1, f" {prose(20)} ".join(parts)), (2, f"{parts[1]} {prose(30)}"), (50, f"{prose(20)} {' '.join(passage)}"), (90, f"{' '.join(passage)} {prose(20)}")]
     got = {r.doc_id: r for r in without_repeated_passages(documents(rows), 50).collect()}
     assert [(p.first_word, p.end, p.source) for p in got[90].passages] == [(0, 60, 50)] and not got[50].passages
+
+
+def test_every_passage_with_one_edit_is_found(documents):
+    rows = []
+    for k in range(400):
+        passage = prose(50).split()
+        edited = passage[:]
+        edited[DRAW.randrange(5, 45)] = "changed"
+        rows += [(k, f"{prose(10)} {' '.join(passage)} {prose(10)}"), (1000 + k, f"{prose(10)} {' '.join(edited)} {prose(10)}")]
+    got = {r.doc_id: [(p.first_word, p.end, p.source) for p in r.passages] for r in without_repeated_passages(documents(rows), 50).collect()}
+    assert [k for k in range(400) if got[k] or not any(a <= 10 and b >= 60 and source == k for a, b, source in got[1000 + k])] == []

@@ -2,9 +2,9 @@
 
 Two passages that are alike enough share a long row of five-word runs without
 a change. Of each row of that length, the run with the smallest hash is
-picked, so both passages pick it. Places with equal picked runs meet: each
-with the earliest, and where the words around part from that one, again with
-the earliest of those that go on alike.
+picked, so both passages pick it. Around picked runs that several documents
+have, all rows of that length, and all of a whole passage's, meet the earliest
+equal one. So each wording has its own source, whoever else has the run.
 
 Around such places, all runs of the two documents are compared, so words may
 be put in, left out or replaced.
@@ -24,6 +24,7 @@ from .storage import checkpointed, stored
 RUN = 5
 #: Words that are read and compared as one piece of a source document.
 PART = 64
+_STEP = 0x9E3779B97F4A7C15
 
 
 def runs(word: np.ndarray) -> np.ndarray:
@@ -88,7 +89,7 @@ def sure_runs(least_words: int) -> int:
 
 
 def seeds(docs: DataFrame, width: int) -> DataFrame:
-    """run, doc_id and place of the runs that are the smallest of ``width`` in a row: equal rows have equal ones."""
+    """run, doc_id and place of the runs that are the smallest of ``width`` in a row, and how many runs to either side are larger."""
 
     def find(batches):
         for batch in pieces(batches, "text", 1 << 20):
@@ -96,89 +97,47 @@ def seeds(docs: DataFrame, width: int) -> DataFrame:
             word, _, _, owner = words(text, starts)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             run = runs(word)
-            _, at, _, text_no = compact_windows(run, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
-            yield pa.RecordBatch.from_arrays([pa.array(run[at].view(np.int64)), batch.column("doc_id").take(pa.array(text_no)), pa.array((at - first[text_no]).astype(np.int32))],
-                                             ["run", "doc_id", "place"])
+            left, at, right, text_no = compact_windows(run, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
+            yield pa.RecordBatch.from_arrays([pa.array(run[at].view(np.int64)), batch.column("doc_id").take(pa.array(text_no)), *(pa.array(x.astype(np.int32)) for x in (at - first[text_no], at - left, right - at))],
+                                             ["run", "doc_id", "place", "before", "after"])
 
-    return docs.mapInArrow(find, "run long, doc_id long, place int")
+    return docs.mapInArrow(find, "run long, doc_id long, place int, before int, after int")
 
 
-def binaries(rows: np.ndarray) -> pa.Array:
-    """Each row of numbers as bytes."""
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+def rows_of_runs(docs: DataFrame, hits: DataFrame, widths: tuple[int, ...]) -> DataFrame:
+    """A checksum of each row of so many runs whose smallest is among ``hits``, with doc_id and place."""
 
-
-def surroundings(docs: DataFrame, hits: DataFrame, side: int) -> DataFrame:
-    """``hits`` with ``around``: short hashes of the words of the run and of ``side`` words before and after; 0 outside the text."""
-
-    def cut(batches):
+    def find(batches):
         for batch in pieces(batches, "text", 1 << 20):
             text, starts = joined(batch.column("text"))
             word, _, _, owner = words(text, starts)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            short = np.r_[np.maximum(word >> np.uint64(48), np.uint64(1)).astype(np.uint16), np.uint16(0)]
+            run = runs(word)
+            powers, inverse = (np.cumprod(np.full(len(run), x, np.uint64)) for x in (_STEP, pow(_STEP, -1, 2**64)))
+            total = np.r_[np.uint64(0), np.cumsum(run * powers)]
             hits = batch.column("hits")
             text_no, hit = np.repeat(np.arange(batch.num_rows), hits.value_lengths().to_numpy()), hits.flatten()
-            at = (first[text_no] + hit.field("place").to_numpy())[:, None] + np.arange(-side, side + RUN)
-            around = short[np.where((at >= first[text_no, None]) & (at < first[text_no + 1, None]), at, len(word))]
-            yield pa.RecordBatch.from_arrays([hit.field("run"), batch.column("doc_id").take(pa.array(text_no)), hit.field("place"), binaries(around)], ["run", "doc_id", "place", "around"])
+            place, before, after = (hit.field(c).to_numpy().astype(np.int64) for c in ("place", "before", "after"))
+            for width in widths:
+                least, most = np.maximum(width - 1 - after, 0), np.minimum(before, width - 1)
+                n = np.maximum(most - least + 1, 0)
+                of = np.repeat(np.arange(len(n)), n)
+                start = (place - most)[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+                at = start + first[text_no[of]]
+                check = mixed((total[at + width] - total[at]) * inverse[at] + np.uint64(width))
+                yield pa.RecordBatch.from_arrays([pa.array(check.view(np.int64)), batch.column("doc_id").take(pa.array(text_no[of])), pa.array(start.astype(np.int32))], ["row", "doc_id", "place"])
 
-    lists = hits.groupBy("doc_id").agg(F.collect_set(F.struct("run", "place")).alias("hits"))
-    return docs.join(lists, "doc_id").select("doc_id", "text", "hits").mapInArrow(cut, "run long, doc_id long, place int, around binary")
-
-
-def earlier_places(hits: DataFrame, least_words: int) -> DataFrame:
-    """doc_id, place, source and source_place where enough words around a run stand in an earlier document.
-
-    All places of a run meet the earliest one. Those that part from it within
-    ``least_words`` words meet again, grouped by the words up to and with the
-    first that differs, on either side. So each wording finds its own earliest
-    source, however many other texts have the run.
-    """
-    side, sure = least_words - RUN, sure_runs(least_words) + RUN - 1
-    weights = np.random.default_rng(5).integers(1, 2**63, 2 * side + RUN, np.uint64) | np.uint64(1)
-    offset = np.arange(-side, side + RUN)
-
-    def compare(batches):
-        for batch in batches:
-            around, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, len(offset)) for c in ("around", "source_around"))
-            low, high, ids, place, source, source_place = (batch.column(c).to_numpy() for c in ("before", "after", "doc_id", "place", "source", "source_place"))
-            differ = np.pad((around != other) | (around == 0), ((0, 0), (1, 1)), constant_values=True)
-            before, after = differ[:, side::-1].argmax(1), differ[:, side + RUN + 1:].argmax(1)
-            near = np.flatnonzero((before + after + RUN >= sure) & (ids != source))
-            none = pa.nulls(len(near), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.zeros(len(near), np.int64), low[near], high[near], ids[near], place[near])] + [none, pa.array(source[near]), pa.array(source_place[near])], names)
-            for new_low, new_high, word in ((before + 1, high, side - before - 1), (low, after + 1, side + RUN + after)):
-                rows = np.flatnonzero(new_low + new_high + RUN <= least_words)
-                rows = rows[around[rows, word[rows]] > 0]
-                new_low, new_high = new_low[rows].astype(np.int32), new_high[rows].astype(np.int32)
-                inside = (offset >= -new_low[:, None]) & (offset < RUN + new_high[:, None])
-                key = mixed((mixed(around[rows].astype(np.uint64) + weights) * inside).sum(1, dtype=np.uint64) + (new_low * 65536 + new_high).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(new_low), pa.array(new_high), pa.array(ids[rows]), pa.array(place[rows]), binaries(around[rows]),
-                                                  pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int32())], names)
-
-    names = ["run", "before", "after", "doc_id", "place", "around", "source", "source_place"]
-    rows, found = hits.withColumns({"before": F.lit(0), "after": F.lit(0)}), None
-    while True:
-        first = F.min(F.struct("doc_id", "place", "around")).alias("first")
-        firsts = rows.groupBy("run").agg(first, F.max("doc_id").alias("latest")).where("first.doc_id < latest")
-        firsts = firsts.select("run", F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place"), F.col("first.around").alias("source_around"))
-        later = rows.select("run", "before", "after", "doc_id", "place", "around").join(firsts, "run").where("doc_id > source OR doc_id = source AND place > source_place")
-        met = stored(later.mapInArrow(compare, "run long, before int, after int, doc_id long, place int, around binary, source long, source_place int"))
-        here = met.where("source IS NOT NULL").select("doc_id", "place", "source", "source_place")
-        found = here if found is None else found.unionByName(here)
-        rows = met.where("source IS NULL").dropDuplicates(["run", "doc_id", "place"])
-        if met.where("source IS NULL").isEmpty():
-            return found
+    lists = hits.groupBy("doc_id").agg(F.collect_set(F.struct("place", "before", "after")).alias("hits"))
+    return docs.join(lists, "doc_id").select("doc_id", "text", "hits").mapInArrow(find, "row long, doc_id long, place int")
 
 
 def candidates(docs: DataFrame, least_words: int) -> DataFrame:
     """Stretches of words (first, last) that may repeat an earlier document ``source``, ``shift`` words further on."""
     found = seeds(docs, sure_runs(least_words))
     shared = found.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("run")
-    hits = stored(surroundings(docs, found.join(shared, "run"), least_words - RUN))
-    near = earlier_places(hits, least_words).withColumn("shift", F.col("source_place") - F.col("place"))
+    rows = stored(rows_of_runs(docs, found.join(shared, "run"), (sure_runs(least_words), least_words - RUN + 1)))
+    firsts = rows.groupBy("row").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("latest")).where("first.doc_id < latest")
+    near = rows.join(firsts, "row").where("doc_id > first.doc_id").select("doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift"))
     return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last"))
 
 

@@ -58,7 +58,6 @@ def stretches(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(gram * powers, out=total[1:])
     check = mixed((total[begin + count + width - SEED] - total[begin]) * inverse[begin] + count.astype(np.uint64))
-    check >>= np.uint64(24)  # next to the seed, 40 bits tell stretches apart
     return gram[seed_at[begin]], check, begin - starts[owner[begin]], count, owner[begin]
 
 

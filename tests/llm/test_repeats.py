@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from salesmart.llm.passage_dedup import compact_windows, without_repeated_passages
-from salesmart.llm.suffix_dedup import suffix_array, without_repeated_strings
+from salesmart.llm.suffix_dedup import stretches, suffix_array, without_repeated_strings
 
 DRAW = random.Random(8)
 
@@ -118,3 +118,8 @@ def test_every_passage_with_one_edit_is_found(documents):
         rows += [(k, f"{prose(10)} {' '.join(passage)} {prose(10)}"), (1000 + k, f"{prose(10)} {' '.join(edited)} {prose(10)}")]
     got = {r.doc_id: [(p.first_word, p.end, p.source) for p in r.passages] for r in without_repeated_passages(documents(rows), 50).collect()}
     assert [k for k in range(400) if got[k] or not any(a <= 10 and b >= 60 and source == k for a, b, source in got[1000 + k])] == []
+
+
+def test_checksums_of_stretches_use_all_bits():
+    text = np.frombuffer(prose(2000).encode(), np.uint8)
+    assert np.bitwise_or.reduce(stretches(text, np.array([0, len(text)]), 100)[1]) == 2**64 - 1

@@ -50,7 +50,8 @@ class MultiIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, least: float, recall: float) -> MultiIndex:
-        """Codebooks from unit vectors, and as many visits as reach ``recall`` among their true neighbours."""
+        """Codebooks from unit vectors, and as many visits as reach ``recall`` among their true neighbours; copies count once."""
+        sample = sample[np.sort(np.unique(sample.round(9), axis=0, return_index=True)[1])]
         middle = sample.shape[1] // 2
         index = cls((codebook(sample[:, :middle], WORDS), codebook(sample[:, middle:], WORDS)), 1)
         order = index.traversal(sample, len(index.books[0]) * len(index.books[1]))

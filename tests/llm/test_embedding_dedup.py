@@ -1,6 +1,6 @@
 import numpy as np
 
-from salesmart.llm.embedding_dedup import near_duplicate_vectors
+from salesmart.llm.embedding_dedup import MultiIndex, near_duplicate_vectors
 
 
 def test_links_match_brute_force(spark):
@@ -26,3 +26,12 @@ def test_links_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_copies_do_not_lower_the_visits():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(400, 16))
+    vectors = np.concatenate([centres, centres + rng.normal(scale=0.25, size=centres.shape)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    alone = MultiIndex.fit(vectors, 0.93, 0.999).visits
+    assert MultiIndex.fit(np.concatenate([vectors, np.repeat(vectors[:1], 800, axis=0)]), 0.93, 0.999).visits == alone > 2

@@ -25,6 +25,7 @@ from salesmart.operators import quality as Q
 from salesmart.operators import staging as S
 from salesmart.operators.star import STAR_CTES, SalesModel
 from salesmart.plans import dashboard as D
+from salesmart.plans import repair as R
 from salesmart.plans import warehouse as W
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.sources import (
@@ -433,6 +434,33 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.WarehouseBuild(model(spark, source_dir), _store(spark, source_dir)).run()
 
 
+def repair_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets aside every raw row that fails a source check and returns the rows read, removed and kept per table."""
+    return R.repair_sources(Sources(spark, source_dir), _store(spark, source_dir, "repaired"), _build_stamp(source_dir))
+
+
+def _repaired_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The repaired tables of ``source_dir``, repaired anew if its tables have changed since."""
+    store = _store(spark, source_dir, "repaired")
+    stamp, last = _build_stamp(source_dir), store.current(R.REPAIRED)
+    if stamp is None or last is None or last["note"] != stamp:
+        repair_raw_sources(spark, source_dir)
+    return store
+
+
+def warehouse_build_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse from the repaired tables in two sittings: the
+    first ends once the dimensions are stored, the second goes on with the
+    fact.  Returns each relation's status and its row count as read back."""
+    model = SalesModel(R.repaired_sources(_repaired_store(spark, source_dir)))
+    build = W.WarehouseBuild(model, _scratch_store(spark, "sittings"), name="in two sittings")
+    try:
+        build.run(should_stop=lambda mart: mart == "fct_sales_orders")
+    except W.BuildStopped:
+        pass
+    return build.read_back(build.run())
+
+
 def warehouse_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs every declared check, stores the report and returns it."""
     return W.warehouse_quality_report(model(spark, source_dir), _store(spark, source_dir))
@@ -524,6 +552,9 @@ READ_RAW_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in RAW_SCHEMAS)
 PUBLISH_STAGING_VIEWS_SQL = _counts_sql(W.STAGING, "view_name")
 WRITE_MARTS_SQL = _counts_sql(W.MARTS, "table_name")
+WAREHOUSE_BUILD_AFTER_STOP_SQL = R.KEPT_CTES + "," + STAR_CTES.removeprefix("WITH") + " UNION ALL ".join(
+    f"SELECT '{n}' AS relation, '{kind}' AS kind, 'built' AS status, count(*) AS row_count FROM {n}"
+    for kind, names in (("view", W.STAGING), ("table", W.MARTS)) for n in names)
 STREAMING_MONTHLY_REVENUE_SQL = STAR_CTES + """
 SELECT strftime(h.order_date, '%Y-%m') AS year_month,
        CAST(sum(CAST(d.order_quantity * d.unit_price AS DECIMAL(38,4))) AS DECIMAL(38,4)) AS gross,

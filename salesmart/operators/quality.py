@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from salesmart.functions import GROSS_TYPE, as_text, empty_sum
+from salesmart.sources.schemas import ALL_SCHEMAS
 
 # Columns declared not null: (table or relation, column).
 NOT_NULL_USES = [
@@ -75,6 +76,11 @@ ACCEPTED_VALUES_USES = [
     ("product", "finishedgoodsflag", [True, False]),
 ]
 
+# The staff tables feed no mart, so their checks stand apart: they hold for
+# the raw tables but are no part of the warehouse's report.
+STAFF_KEY_USES = [("employee", "businessentityid"), ("salesperson", "businessentityid")]
+STAFF_ACCEPTED_VALUES_USES = [("employee", "gender", ["F", "M"]), ("employee", "currentflag", [True, False])]
+
 # Declared relationships: (child, column, parent, parent column).
 RELATIONSHIP_USES = [
     ("dim_addresses", "fk_state_province", "stg_state_provinces", "pk_state_province"),
@@ -88,6 +94,11 @@ RELATIONSHIP_USES = [
     ("fct_sales_orders", "fk_credit_card", "dim_credit_cards", "pk_credit_card"),
 ]
 
+# Every check on a raw table, staff included.
+SOURCE_NOT_NULL_USES = [u for u in NOT_NULL_USES if u[0] in ALL_SCHEMAS] + STAFF_KEY_USES
+SOURCE_UNIQUE_USES = [u for u in UNIQUE_USES if u[0] in ALL_SCHEMAS] + STAFF_KEY_USES
+SOURCE_ACCEPTED_VALUES_USES = ACCEPTED_VALUES_USES + STAFF_ACCEPTED_VALUES_USES
+
 # The audited gross sales the fact must reproduce.
 RECONCILIATION = {"year": 2011, "expected": Decimal("12646112.16"), "tolerance": Decimal("0.01")}
 
@@ -182,21 +193,36 @@ def quality_report(tables: Tables) -> DataFrame:
     failures, passed): null rows, values occurring more than once,
     distinct unaccepted values, orphan child rows, and 1 or 0 for the
     reconciliation."""
-    nn = check_not_null(tables).select(
-        "table_name", "column_name", F.lit("not_null").alias("check_type"),
-        F.col("null_rows").alias("failures"))
-    uniq = _summarise(check_unique(tables), UNIQUE_USES, "unique", F.count(F.lit(1)))
-    acc = _summarise(check_accepted_values(tables), [(t, c) for t, c, _ in ACCEPTED_VALUES_USES],
-                     "accepted_values", F.count(F.lit(1)))
     rel = _summarise(check_relationship(tables), [(t, c) for t, c, _, _ in RELATIONSHIP_USES],
                      "relationships", F.sum("orphan_rows"))
     rec = (reconcile_gross_sales(_table(tables, "fct_sales_orders"))
            .agg(F.count(F.lit(1)).alias("failures"))
            .select(F.lit("fct_sales_orders").alias("table_name"), F.lit("gross_total").alias("column_name"),
                    F.lit("reconciliation").alias("check_type"), "failures"))
-    return (_union([nn, uniq, acc, rel, rec])
-            .select("table_name", "column_name", "check_type", F.col("failures").cast("bigint"),
-                    (F.col("failures") == 0).alias("passed")))
+    return _with_verdict(_union([_column_checks(tables), rel, rec]))
+
+
+def source_report(tables: Tables) -> DataFrame:
+    """The checks on raw tables alone, staff tables included, in the form of
+    ``quality_report``."""
+    return _with_verdict(_column_checks(tables, SOURCE_NOT_NULL_USES, SOURCE_UNIQUE_USES, SOURCE_ACCEPTED_VALUES_USES))
+
+
+def _with_verdict(failures: DataFrame) -> DataFrame:
+    return failures.select("table_name", "column_name", "check_type", F.col("failures").cast("bigint"),
+                           (F.col("failures") == 0).alias("passed"))
+
+
+def _column_checks(tables: Tables, not_null=NOT_NULL_USES, unique=UNIQUE_USES,
+                   accepted=ACCEPTED_VALUES_USES) -> DataFrame:
+    """Failures of the checks that look at one column alone."""
+    nn = check_not_null(tables, not_null).select(
+        "table_name", "column_name", F.lit("not_null").alias("check_type"),
+        F.col("null_rows").alias("failures"))
+    uniq = _summarise(check_unique(tables, unique), unique, "unique", F.count(F.lit(1)))
+    acc = _summarise(check_accepted_values(tables, accepted), [(t, c) for t, c, _ in accepted],
+                     "accepted_values", F.count(F.lit(1)))
+    return _union([nn, uniq, acc])
 
 
 def _summarise(violations: DataFrame, uses, check_type: str, measure) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,27 +83,32 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def read_many(self, names) -> dict[str, DataFrame]:
-        """The current version of several tables, looked up in one job."""
+    def read_many(self, names, schemas: Mapping[str, StructType] = {}) -> dict[str, DataFrame]:
+        """The current version of several tables, looked up in one job.  A
+        table stored by partitions needs its schema here if it can be empty."""
         entries = self.current_all()
         missing = [n for n in names if n not in entries]
         if missing:
             raise KeyError(f"no committed version of {', '.join(missing)} under {self.root}")
-        return {n: self.spark.read.parquet(self._data_path(n, entries[n]["version"])) for n in names}
+        return {n: self._scan(n, entries[n]["version"], schemas.get(n)) for n in names}
+
+    def _scan(self, name: str, version: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._data_path(name, version))
 
     def read(self, name: str) -> DataFrame:
         entry = self.current(name)
         if entry is None:
             raise KeyError(f"no committed version of {name} under {self.root}")
-        return self.spark.read.parquet(self._data_path(name, entry["version"]))
+        return self._scan(name, entry["version"])
 
-    def write(self, name: str, df: DataFrame, note: str | None = None) -> int:
+    def write(self, name: str, df: DataFrame, note: str | None = None, partition_by: tuple[str, ...] = ()) -> int:
         """Replaces ``name`` whole with ``df`` and returns its row count as
         read back from the stored files."""
         version = new_version()
         path = self._data_path(name, version)
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        rows = self._scan(name, version, df.schema).count()
         self.commit(name, version, note, rows)
         return rows
 

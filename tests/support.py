@@ -8,11 +8,12 @@ from decimal import Decimal
 import duckdb
 
 from salesmart.sources import RAW_SCHEMAS, Sources
+from salesmart.sources.schemas import ALL_SCHEMAS
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in RAW_SCHEMAS:
+    for t in ALL_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
@@ -60,3 +61,11 @@ def make_sources(spark, tables: dict) -> Sources:
         rows = [tuple(r.get(f.name) for f in schema.fields) for r in data]
         frames[name] = spark.createDataFrame(rows, schema)
     return Sources(spark, None, frames)
+
+
+def make_source_folder(spark, folder: str, tables: dict) -> str:
+    """The tables of ``make_sources`` as Parquet files in ``folder``, staff tables included."""
+    for name, schema in ALL_SCHEMAS.items():
+        rows = [tuple(r.get(f.name) for f in schema.fields) for r in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -15,6 +15,7 @@ from salesmart.operators import overview as O
 from salesmart.operators import products as P
 from salesmart.operators import quality as Q
 from salesmart.operators.star import STAR_CTES
+from salesmart.plans import repair as R
 
 RELATIONS = ["stg_addresses", "stg_country_regions", "stg_state_provinces", "stg_credit_cards", "stg_customers",
              "stg_people", "stg_stores", "stg_products", "stg_sales_order_headers", "stg_sales_order_details",
@@ -70,6 +71,8 @@ CASES.update({
     "delivery_performance": (jobs.delivery_performance, FU.DELIVERY_PERFORMANCE_SQL),
     "discount_summary": (jobs.discount_summary, FU.DISCOUNT_SUMMARY_SQL),
     "status_summary": (jobs.status_summary, FU.STATUS_SUMMARY_SQL),
+    "repair_raw_sources": (jobs.repair_raw_sources, R.REPAIR_RAW_SOURCES_SQL),
+    "warehouse_build_after_stop": (jobs.warehouse_build_after_stop, jobs.WAREHOUSE_BUILD_AFTER_STOP_SQL),
 })
 
 
@@ -88,7 +91,8 @@ def test_matches_equivalent_sql(spark, sf001, con, name):
 ODD_CASES = ["sales_wide", "sales_lines", "fct_sales_orders", "dim_customers", "dim_addresses", "filter_options",
              "sales_kpis", "monthly_sales", "customer_concentration", "customer_frequency", "customer_ranking",
              "product_leaders", "top_products", "geo_leaders", "city_ranking", "check_unique",
-             "check_relationship", "reconcile_gross_sales", "discount_summary", "delivery_performance"]
+             "check_relationship", "reconcile_gross_sales", "repair_raw_sources",
+             "warehouse_build_after_stop", "discount_summary", "delivery_performance"]
 
 
 @pytest.fixture(scope="module")

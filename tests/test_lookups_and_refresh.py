@@ -1,5 +1,6 @@
 """Coordinates, models that no mart reads, and stored marts after a change of their source."""
 
+import os
 import shutil
 from decimal import Decimal as D
 
@@ -43,7 +44,9 @@ def test_employees_and_sales_people(spark, sf001):
 
 def test_stored_marts_follow_their_source(spark, sf001, tmp_path):
     source = str(tmp_path / "raw")
-    shutil.copytree(sf001, source)
+    os.mkdir(source)
+    for table in os.listdir(sf001):
+        shutil.copyfile(os.path.join(sf001, table), os.path.join(source, table))
     before = jobs._ensure_marts(spark, source)
     first = before.current("fct_sales_orders")
     assert jobs._ensure_marts(spark, source).current("fct_sales_orders") == first

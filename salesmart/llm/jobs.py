@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import byte_pairs as BP
 from . import embedding_dedup as ED
 from . import fingerprint as FP
 from . import license_scan as LS
@@ -48,6 +49,16 @@ def sampled_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return PS.decode_documents(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def byte_pair_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many byte-level ids every document has, with checksums of the ids and of the text decoded from them."""
+    docs, model = _table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json")
+    encoded = BP.encode_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
+    return BP.decode_documents(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality from 0 to 1, learnt from two thirds of the labels; ``held_out`` marks the other third."""
     docs = _table(spark, source_dir, "documents")

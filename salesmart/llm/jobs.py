@@ -21,7 +21,9 @@ from . import passage_dedup as PD
 from . import piece_sampling as PS
 from . import quality as QU
 from . import suffix_dedup as SD
+from . import token_alignment as TA
 from . import url_filter as UF
+from .storage import stored
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,6 +61,15 @@ def byte_pair_ids(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their pairs are over all documents."""
+    aligned = TA.align_documents(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", checksum).drop("groups"))
+    return TA.score_links(aligned, TA.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality from 0 to 1, learnt from two thirds of the labels; ``held_out`` marks the other third."""
     docs = _table(spark, source_dir, "documents")

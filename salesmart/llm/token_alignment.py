@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,13 @@ from pyspark.sql import functions as F
 from .batches import pieces
 from .byte_pairs import byte_letters
 
-BLOCK_BYTES = 16 << 20  # text whose pairs are counted together before the shuffle
+BLOCK_BYTES = 4 << 20  # text whose pairs are counted together before the shuffle
 ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>, "
            "pairs array<long>, documents array<int>")
 
 
 class Aligner:
-    """A byte-level tokenizer file (A) and a SentencePiece model that puts a blank before the text (B)."""
+    """A byte-level tokenizer file without a normalizer (A), whose tokens always spell the text, and a SentencePiece model that puts a blank before the text (B)."""
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
@@ -54,9 +55,7 @@ class Aligner:
         a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
-            whole = text.encode()
-            if (not texts[i] or whole != b"".join(map(self.b_bytes.__getitem__, b[i]))
-                    or whole != b"".join(map(self.a_bytes.__getitem__, a[i]))):
+            if not texts[i] or text.encode() != b"".join(map(self.b_bytes.__getitem__, b[i])):
                 a[i], b[i] = [], []
         return a, b
 
@@ -100,7 +99,13 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All numbers end to end, and where each list starts, with the end of the last."""
     starts = np.r_[0, np.cumsum([len(x) for x in lists])]
-    return np.fromiter((i for x in lists for i in x), np.int64, starts[-1]), starts
+    return np.fromiter(chain.from_iterable(lists), np.int64, starts[-1]), starts
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Each number once, in order; sorting is several times faster here than the hashing of ``np.unique``."""
+    numbers = np.sort(numbers, kind="stable")
+    return numbers[np.r_[True, numbers[1:] != numbers[:-1]][:len(numbers)]]
 
 
 def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[str], list[np.ndarray]]:
@@ -114,7 +119,7 @@ def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[s
     b_last = np.searchsorted(b_ends, a_ends[a_last])
     strings, bounds = model.write(a, b, a_last, b_last), a_starts + b_starts
     groups = ["".join(strings[start:end])[:-1] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
-    places = np.union1d(a_ends, b_ends)  # two tokens overlap in just one stretch between neighbouring ends
+    places = _distinct(np.concatenate((a_ends, b_ends)))  # two tokens overlap in just one stretch between neighbouring ends
     pairs = a[np.searchsorted(a_ends, places)] << 32 | b[np.searchsorted(b_ends, places)]
     text_ends = np.r_[0, a_ends][a_starts]
     links = np.split(pairs, np.searchsorted(places, text_ends[1:-1], side="right"))
@@ -139,18 +144,20 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
 
     def block_rows(number: int, ids: list, counts: list, groups: list[str], links: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(x) for x in links])
-        pairs, places = np.unique(np.concatenate(links), return_inverse=True)
-        held = np.unique(places * len(links) + np.repeat(np.arange(len(links)), sizes)) // len(links)
+        pairs = _distinct(np.concatenate(links))
+        places = np.searchsorted(pairs, np.concatenate(links))
+        held = _distinct(places * len(links) + np.repeat(np.arange(len(links)), sizes)) // len(links)
         lists = lambda values, ends, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
         nulls, names = lambda n, kind: pa.nulls(n, kind), [field.split()[0] for field in ALIGNED.split(", ")]
         n = len(links)
         yield pa.RecordBatch.from_arrays([
             pa.array([number], pa.int64()), *(nulls(1, pa.int64()) for _ in range(4)), nulls(1, pa.string()), nulls(1, pa.list_(pa.int32())),
             lists(pairs, [0, len(pairs)], pa.int64()), lists(np.bincount(held, minlength=len(pairs)), [0, len(pairs)], pa.int32())], names)
-        yield pa.RecordBatch.from_arrays([
+        documents = pa.RecordBatch.from_arrays([
             pa.array(np.full(n, number)), pa.array(ids, pa.int64()), *(pa.array(np.concatenate(c), pa.int64()) for c in zip(*counts)),
             pa.array(groups, pa.string()), lists(places, np.r_[0, np.cumsum(sizes)], pa.int32()),
             nulls(n, pa.list_(pa.int64())), nulls(n, pa.list_(pa.int32()))], names)
+        yield from (documents.slice(start, 500) for start in range(0, n, 500))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core

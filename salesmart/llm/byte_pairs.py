@@ -63,9 +63,12 @@ def lookahead(merges: Iterable[tuple[str, str]]) -> int:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file of the BPE kind, without a normalizer, dropout or a leading blank."""
+    """A byte-level tokenizer file of the BPE kind, without a normalizer, dropout or a leading blank.
 
-    def __init__(self, path: str):
+    Unless ``special_tokens``, their strings in a text are ordinary text.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = True):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -87,7 +90,9 @@ class ByteTokenizer:
         self.lookahead = lookahead(merges)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
-        self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        if not special_tokens:
+            self.special = {}
+        self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self._set_word_patterns(Tokenizer.from_file(path).pre_tokenizer)
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -112,7 +117,7 @@ class ByteTokenizer:
     def _windows(self, text: str) -> Iterator[list[str]]:
         """The words of a text in lists of about ``WINDOW`` characters; special tokens stand alone among them."""
         start = 0
-        for found in chain(self.special_pattern.finditer(text), [None]):
+        for found in chain(self.special_pattern.finditer(text) if self.special else (), [None]):
             end = found.start() if found else len(text)
             yield from self._cut(text, start, end)
             if found:

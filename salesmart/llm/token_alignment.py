@@ -13,7 +13,6 @@ for every link.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import pieces
-from .byte_pairs import byte_letters
+from .byte_pairs import ByteTokenizer
 
 BLOCK_BYTES = 4 << 20  # text whose pairs are counted together before the shuffle
 ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>, "
@@ -33,31 +32,27 @@ ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups s
 
 
 class Aligner:
-    """A byte-level tokenizer file without a normalizer (A), whose tokens always spell the text, and a SentencePiece model that puts a blank before the text (B)."""
+    """A byte-level tokenizer file (A), whose tokens always spell the text, and a SentencePiece model that puts a blank before the text (B)."""
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
-        self.a.encode_special_tokens = True
-        byte_of = byte_letters()
-        self.a_bytes = [bytes(byte_of[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
-        pieces_b = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces_b)]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+
+        self.a, self.b = ByteTokenizer(byte_path, special_tokens=False), SentencePieceProcessor(model_file=piece_path)
+        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.a_sizes = np.array([len(self.a.bytes_of.get(i, b"")) for i in range(max(self.a.bytes_of) + 1)])
+        self.b_sizes = np.array([len(t) for t in self.b_bytes])
         # Each id with what follows it: more of its side, the other side, or the next group.
-        self.written = [f"{i}{sign}" for side, signs in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for sign in signs for i in range(len(side))]
+        self.written = [f"{i}{sign}" for side, signs in ((self.a_sizes, ",|"), (self.b_sizes, ",;")) for sign in signs for i in range(len(side))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of both; none for a text that is empty or that the tokens don't spell."""
-        spaced = [f" {t}" for t in texts]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of A for all texts end to end, where each text's start, and the same of B; none for a text that is empty or that B's tokens don't spell."""
+        spaced, b = [f" {t}" if t else "" for t in texts], self.b.encode(texts, num_threads=1)
         for i, text in enumerate(spaced):
-            if not texts[i] or text.encode() != b"".join(map(self.b_bytes.__getitem__, b[i])):
-                a[i], b[i] = [], []
-        return a, b
+            if text.encode() != b"".join(map(self.b_bytes.__getitem__, b[i])):
+                spaced[i], b[i] = "", []
+        b_starts = np.r_[0, np.cumsum([len(ids) for ids in b])]
+        return *self.a.encode(spaced), np.fromiter(chain.from_iterable(b), np.int64, b_starts[-1]), b_starts
 
     def write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> list[str]:
         """All ids group by group, as ``a1,a2|b1;a3|b2,b3;``, one string for each id; ``_last`` are the groups' last tokens."""
@@ -65,8 +60,8 @@ class Aligner:
         a_ends, b_ends = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_ends[a_last], b_ends[b_last] = 1, 1
         group_of_a, group_of_b = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
-        codes[np.arange(len(a)) + np.r_[0, b_last + 1][group_of_a]] = a + a_ends * len(self.a_bytes)
-        codes[np.arange(len(b)) + a_last[group_of_b] + 1] = 2 * len(self.a_bytes) + b + b_ends * len(self.b_bytes)
+        codes[np.arange(len(a)) + np.r_[0, b_last + 1][group_of_a]] = a + a_ends * len(self.a_sizes)
+        codes[np.arange(len(b)) + a_last[group_of_b] + 1] = 2 * len(self.a_sizes) + b + b_ends * len(self.b_sizes)
         return [self.written[c] for c in codes.tolist()]
 
 
@@ -76,7 +71,7 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     cuts = [np.array([last])]
     low, high = np.array([-1]), np.array([last])  # stretches between two cuts
     while len(low):
-        halves, reach = [], 1
+        halves, reach = [], 0
         low, high = (x[high - low > 1] for x in (low, high))
         while len(low):
             away = np.arange(-reach, reach + 1)
@@ -90,18 +85,12 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
             cut = near[row, best][hit]
             cuts.append(cut)
             halves += [(low[hit], cut), (cut, high[hit])]
-            wider = ~hit & (high - low > 2 * reach)  # ends further from the middle are left
-            low, high, reach = low[wider], high[wider], 4 * reach
+            wider = ~hit & (high - low > 2 * reach + 2)  # ends further from the middle are left
+            low, high, reach = low[wider], high[wider], 4 * reach or 1
         low, high = (np.concatenate([h[k] for h in halves]) if halves else np.zeros(0, np.int64) for k in (0, 1))
     return np.sort(np.concatenate(cuts))
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers end to end, and where each list starts, with the end of the last."""
-    starts = np.r_[0, np.cumsum([len(x) for x in lists])]
-    return np.fromiter(chain.from_iterable(lists), np.int64, starts[-1]), starts
-
-
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     """Each number once, in order; sorting is several times faster here than the hashing of ``np.unique``."""
     numbers = np.sort(numbers, kind="stable")
@@ -110,8 +99,7 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
 
 def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[str], list[np.ndarray]]:
     """Counts (A tokens, B tokens, groups), written groups and linked pairs of each text."""
-    a_lists, b_lists = model.encode(texts)
-    (a, a_starts), (b, b_starts) = _flat(a_lists), _flat(b_lists)
+    a, a_starts, b, b_starts = model.encode(texts)
     if not len(a):
         return [np.zeros(len(texts), np.int64)] * 3, [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
     a_ends, b_ends = np.cumsum(model.a_sizes[a]), np.cumsum(model.b_sizes[b])
@@ -120,7 +108,8 @@ def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[s
     strings, bounds = model.write(a, b, a_last, b_last), a_starts + b_starts
     groups = ["".join(strings[start:end])[:-1] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
     places = _distinct(np.concatenate((a_ends, b_ends)))  # two tokens overlap in just one stretch between neighbouring ends
-    pairs = a[np.searchsorted(a_ends, places)] << 32 | b[np.searchsorted(b_ends, places)]
+    a_at, b_at = np.repeat(a.astype(np.int64), model.a_sizes[a]), np.repeat(b, model.b_sizes[b])  # the token of each byte
+    pairs = a_at[places - 1] << 32 | b_at[places - 1]
     text_ends = np.r_[0, a_ends][a_starts]
     links = np.split(pairs, np.searchsorted(places, text_ends[1:-1], side="right"))
     return [np.diff(a_starts), np.diff(b_starts), np.diff(np.searchsorted(a_last, a_starts))], groups, links
@@ -160,7 +149,6 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
         yield from (documents.slice(start, 500) for start in range(0, n, 500))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         model, number = aligner(byte_path, piece_path), TaskContext.get().partitionId() << 32
         ids, counts, groups, links, size = [], [], [], [], 0
         for batch in pieces(batches, "text", 1 << 20):

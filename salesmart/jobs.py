@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import baskets as B
 from salesmart.operators import customers as C
 from salesmart.operators import fulfilment as FU
 from salesmart.operators import filters as FL
@@ -23,7 +24,7 @@ from salesmart.operators import overview as O
 from salesmart.operators import products as P
 from salesmart.operators import quality as Q
 from salesmart.operators import staging as S
-from salesmart.operators.star import STAR_CTES, SalesModel
+from salesmart.operators.star import STAR_CTES, SalesModel, named_lines
 from salesmart.plans import dashboard as D
 from salesmart.plans import repair as R
 from salesmart.plans import warehouse as W
@@ -260,6 +261,11 @@ def customer_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.customer_ranking(model(spark, source_dir).lines())
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again, per later month.  Every order header is in the fact."""
+    return C.customer_retention(model(spark, source_dir).staging("stg_sales_order_headers"))
+
+
 # Products -----------------------------------------------------------------------
 
 def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,6 +303,12 @@ def product_card_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.product_card_mix(P.top_product_rows(model(spark, source_dir).wide()))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of products in one order, how often it occurs and how much more than by chance."""
+    m = model(spark, source_dir)
+    return B.products_bought_together(named_lines(m.mart("fct_sales_orders"), m.mart("dim_products")))
+
+
 def promotion_leader(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product sold in the largest quantity on promotion rows."""
     return P.promotion_leader(FL.promotion_rows(model(spark, source_dir).wide()))
@@ -351,6 +363,12 @@ def discount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return FU.discount_summary(model(spark, source_dir).lines())
 
 
+def promotion_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and discount given, for orders with a promotion reason and for all others."""
+    m = model(spark, source_dir)
+    return FU.promotion_return(m.mart("fct_sales_orders"), m.mart("dim_sales_reasons"))
+
+
 def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, items, gross and net per decoded order status."""
     return FU.status_summary(model(spark, source_dir).lines())

@@ -9,7 +9,7 @@ the top-n side is limited before the final one-row combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import GROSS_TYPE, empty_sum, labels, ratio
@@ -103,6 +103,26 @@ def customer_ranking(lines: DataFrame, n: int = 10) -> DataFrame:
                          "avg_gross_ticket", "last_order_date")
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of those
+    customers ordered, and their share of the cohort.
+
+    ``orders`` needs fk_customer and order_date, at any grain. A customer's
+    months are gathered in one shuffle, after each task has reduced them to
+    distinct ones; months without orders have no row."""
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    months = (orders.where(F.col("fk_customer").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("fk_customer").agg(F.collect_set(month).alias("months"))
+              .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")))
+    counts = months.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    # One row a month pair is left, so a window over each cohort is small.
+    first = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    label = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return (counts.withColumn("cohort_size", first)
+            .select(label.alias("cohort_month"), F.col("months_since").cast("int"), "customers", "cohort_size",
+                    ratio("customers", "cohort_size").alias("retention")))
+
+
 # Equivalent SQL (DuckDB dialect).
 CUSTOMER_CONCENTRATION_SQL = STAR_CTES + """
 , per AS (SELECT customer_full_name, CAST(COALESCE(sum(gross_total), 0) AS DECIMAL(38,4)) AS gross
@@ -147,3 +167,11 @@ SELECT CAST(row_number() OVER (ORDER BY gross DESC, customer_full_name ASC) AS I
        customer_full_name, gross, orders, avg_gross_ticket, last_order_date
 FROM (""" + _PER_CUSTOMER_SQL.format(frame="sales_lines") + """)
 ORDER BY gross DESC, customer_full_name ASC LIMIT 10"""
+
+CUSTOMER_RETENTION_SQL = STAR_CTES.rstrip() + """,
+months AS (SELECT DISTINCT fk_customer, date_trunc('month', order_date) AS month FROM fct_sales_orders WHERE fk_customer IS NOT NULL),
+cohorts AS (SELECT fk_customer, month, min(month) OVER (PARTITION BY fk_customer) AS cohort FROM months)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS customers, s.n AS cohort_size, count(*) / CAST(s.n AS DOUBLE) AS retention
+FROM cohorts JOIN (SELECT cohort, count(DISTINCT fk_customer) AS n FROM cohorts GROUP BY 1) s USING (cohort)
+GROUP BY cohort, month, s.n"""

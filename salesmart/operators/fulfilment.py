@@ -1,7 +1,8 @@
 """Fulfilment and pricing reports over the fact's shipping and discount
 measures: delivery performance per month, the effect of discounts per
 product, and totals per order status.  All read the deduplicated sales
-lines and compute every measure in one aggregation.
+lines and compute every measure in one aggregation.  What promotions bring in
+is read from the fact itself, which holds each line once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salesmart.functions import GROSS_TYPE, NET_TYPE, empty_sum, ratio
+from salesmart.functions import GROSS_TYPE, NET_TYPE, contains_ci, empty_sum, ratio
 from salesmart.operators.star import STAR_CTES
 
 # Operand type for gross - net: at decimal(38,x) Spark would round the
@@ -70,6 +71,26 @@ def status_summary(lines: DataFrame) -> DataFrame:
             .orderBy(F.desc("gross"), F.asc_nulls_last("status")))
 
 
+def promotion_return(fact: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Per month, for orders with a promotion reason and for the others:
+    orders, gross, net, the discount given and the net earned per unit of it.
+
+    ``reasons`` is the order-to-reason bridge; an order counts as promoted
+    once, however many of its reasons speak of a promotion, so no fact row is
+    multiplied. Rows without a net total add to neither sum."""
+    promoted = (reasons.where(contains_ci("sales_reason_name", "promo") & F.col("pk_sales_order").isNotNull())
+                .select(F.col("pk_sales_order").alias("_order")).distinct())
+    known = F.col("gross_total").isNotNull() & F.col("net_total").isNotNull()
+    totals = (fact.join(promoted, F.col("pk_sales_order") == F.col("_order"), "left")
+              .groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month"), F.col("_order").isNotNull().alias("promoted"))
+              .agg(F.countDistinct("pk_sales_order").alias("orders"),
+                   empty_sum(F.when(known, F.col("gross_total")), GROSS_TYPE).alias("gross"),
+                   empty_sum(F.when(known, F.col("net_total")), NET_TYPE).alias("net")))
+    given = (F.col("gross").cast(EXACT_DIFF) - F.col("net").cast(EXACT_DIFF)).cast(NET_TYPE)
+    return (totals.withColumn("discount_given", given)
+            .withColumn("net_per_discount", F.try_divide(F.col("net").cast("double"), F.col("discount_given").cast("double"))))
+
+
 # Equivalent SQL (DuckDB dialect).
 DELIVERY_PERFORMANCE_SQL = STAR_CTES + """
 SELECT year_month, orders, delayed_orders,
@@ -96,3 +117,16 @@ SELECT status, count(DISTINCT pk_sales_order) AS orders,
        CAST(COALESCE(sum(gross_total), 0) AS DECIMAL(38,4)) AS gross,
        CAST(COALESCE(sum(net_total), 0) AS DECIMAL(38,8)) AS net
 FROM sales_lines GROUP BY status ORDER BY gross DESC, status ASC NULLS LAST"""
+
+PROMOTION_RETURN_SQL = STAR_CTES.rstrip() + """,
+totals AS (
+    SELECT strftime(order_date, '%Y-%m') AS year_month,
+           pk_sales_order IN (SELECT pk_sales_order FROM dim_sales_reasons
+                              WHERE lower(sales_reason_name) LIKE '%promo%' AND pk_sales_order IS NOT NULL) AS promoted,
+           count(DISTINCT pk_sales_order) AS orders,
+           CAST(COALESCE(sum(gross_total) FILTER (WHERE net_total IS NOT NULL), 0) AS DECIMAL(38,4)) AS gross,
+           CAST(COALESCE(sum(net_total) FILTER (WHERE gross_total IS NOT NULL), 0) AS DECIMAL(38,8)) AS net
+    FROM fct_sales_orders GROUP BY 1, 2)
+SELECT *, CAST(gross - net AS DECIMAL(38,8)) AS discount_given,
+       CAST(net AS DOUBLE) / nullif(CAST(gross - net AS DOUBLE), 0) AS net_per_discount
+FROM totals"""

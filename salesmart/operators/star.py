@@ -82,6 +82,13 @@ def _product_lookup(products: DataFrame) -> DataFrame:
     return bounded_broadcast(lookup, MAX_FIXED_ROWS)
 
 
+def named_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with product names alone: every (order, product name) of
+    ``sales_lines`` without its other joins, for reports on what is bought."""
+    return (fact.join(_product_lookup(products), F.col("fk_product") == F.col("_product"), "left")
+            .select(*M.FACT_COLUMNS, "product_name"))
+
+
 # The fact's order-level columns: equal for all lines of one header row.
 ORDER_KEYS = ["pk_sales_order", "fk_customer", "fk_credit_card", "fk_ship_to_address", "order_date"]
 ORDER_ATTRIBUTES = ["card_type", "customer_full_name", "city", "state_name", "country_name",

@@ -7,6 +7,7 @@ import pytest
 
 from support import assert_matches_sql, duck
 from salesmart import jobs
+from salesmart.operators import baskets as B
 from salesmart.operators import customers as C
 from salesmart.operators import filters as FL
 from salesmart.operators import fulfilment as FU
@@ -71,6 +72,9 @@ CASES.update({
     "delivery_performance": (jobs.delivery_performance, FU.DELIVERY_PERFORMANCE_SQL),
     "discount_summary": (jobs.discount_summary, FU.DISCOUNT_SUMMARY_SQL),
     "status_summary": (jobs.status_summary, FU.STATUS_SUMMARY_SQL),
+    "products_bought_together": (jobs.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (jobs.customer_retention, C.CUSTOMER_RETENTION_SQL),
+    "promotion_return": (jobs.promotion_return, FU.PROMOTION_RETURN_SQL),
     "repair_raw_sources": (jobs.repair_raw_sources, R.REPAIR_RAW_SOURCES_SQL),
     "warehouse_build_after_stop": (jobs.warehouse_build_after_stop, jobs.WAREHOUSE_BUILD_AFTER_STOP_SQL),
 })
@@ -88,7 +92,8 @@ def test_matches_equivalent_sql(spark, sf001, con, name):
 
 
 # Tables with NULLs, repeated rows and repeated keys, where present.
-ODD_CASES = ["sales_wide", "sales_lines", "fct_sales_orders", "dim_customers", "dim_addresses", "filter_options",
+ODD_CASES = ["products_bought_together", "customer_retention", "promotion_return",
+             "sales_wide", "sales_lines", "fct_sales_orders", "dim_customers", "dim_addresses", "filter_options",
              "sales_kpis", "monthly_sales", "customer_concentration", "customer_frequency", "customer_ranking",
              "product_leaders", "top_products", "geo_leaders", "city_ranking", "check_unique",
              "check_relationship", "reconcile_gross_sales", "repair_raw_sources",

@@ -542,10 +542,9 @@ def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame
     """Streams every order line through the monthly revenue job and returns
     the monthly totals once the stream has caught up."""
     root = f"{shared_dir(spark).rstrip('/')}/salesmart/stream-{uuid.uuid4().hex}"
-    headers = Sources(spark, source_dir)["salesorderheader"]
-    query = start_monthly_revenue(spark, table_path(source_dir, "salesorderdetail"), headers, root)
+    query = start_monthly_revenue(spark, table_path(source_dir, "salesorderdetail"), root)
     query.awaitTermination()
-    return monthly_revenue(spark, root)
+    return monthly_revenue(spark, root, Sources(spark, source_dir)["salesorderheader"])
 
 
 # Equivalent SQL (DuckDB dialect) for the reports over the dashboard filter

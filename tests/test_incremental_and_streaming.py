@@ -96,17 +96,17 @@ def test_stream_restarts_without_losing_or_doubling(spark, tmp_path):
     headers = make_sources(spark, src_rows)["salesorderheader"]
     root = f"{shared_dir(spark).rstrip('/')}/salesmart-test-{uuid.uuid4().hex}"
     drop(0, details[:3])
-    start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
+    start_monthly_revenue(spark, lines_dir, root).awaitTermination()
     assert compact(spark, root) >= 0
     drop(1, details[3:6])
-    start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
+    start_monthly_revenue(spark, lines_dir, root).awaitTermination()
     drop(2, details[6:])
-    start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
-    start_monthly_revenue(spark, lines_dir, headers, root).awaitTermination()
+    start_monthly_revenue(spark, lines_dir, root).awaitTermination()
+    start_monthly_revenue(spark, lines_dir, root).awaitTermination()
 
     def totals():
         return {r["year_month"]: (r["gross"], r["net"], r["quantity"], r["orders"])
-                for r in monthly_revenue(spark, root).collect()}
+                for r in monthly_revenue(spark, root, headers).collect()}
 
     got = totals()
     compact(spark, root)
@@ -117,3 +117,20 @@ def test_stream_restarts_without_losing_or_doubling(spark, tmp_path):
         F.sum("gross_total"), F.sum("net_total"), F.sum("order_quantity"), F.countDistinct("pk_sales_order"))
         .collect()}
     assert got == want
+
+
+def test_headers_count_whenever_they_arrive(spark, tmp_path):
+    """Lines come first; then their headers, one of them dated anew by a later revision."""
+    rows, root = history(), f"{shared_dir(spark).rstrip('/')}/salesmart-test-{uuid.uuid4().hex}"
+    lines_dir = str(tmp_path / "lines")
+    everything = make_sources(spark, rows)
+    everything["salesorderdetail"].write.parquet(lines_dir)
+    start_monthly_revenue(spark, lines_dir, root).awaitTermination()
+    headers = rows["salesorderheader"]
+    revised = [dict(h, orderdate=ts("2012-03-05")) if h["salesorderid"] == 11 else h for h in headers]
+    for known in ([], headers[1:2], headers, revised, revised + [dict(headers[0], salesorderid=99)]):
+        source = make_sources(spark, dict(rows, salesorderheader=known))
+        fact = fct_sales_orders(stg_sales_order_headers(source["salesorderheader"]), stg_sales_order_details(source["salesorderdetail"]))
+        expected = (fact.where("order_quantity IS NOT NULL").groupBy(F.date_format("order_date", "yyyy-MM"))
+                    .agg(F.sum("gross_total"), F.sum("net_total"), F.sum("order_quantity"), F.countDistinct("pk_sales_order")))
+        assert rows_of(monthly_revenue(spark, root, source["salesorderheader"])) == rows_of(expected)

@@ -496,7 +496,7 @@ def query_marts_cached(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dashboard figure for the dashboard filter state, from the stored marts."""
-    return D.dashboard_refresh(_ensure_marts(spark, source_dir), DASHBOARD_FILTER)
+    return D.dashboard_refresh(_ensure_marts(spark, source_dir), DASHBOARD_FILTER, geolocation_seed(spark, source_dir))
 
 
 # Lookups and staging models that no mart reads -------------------------------

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import GROSS_TYPE, NET_TYPE, empty_sum, labels, ratio
-from salesmart.operators.filters import promotion_rows
 from salesmart.operators.star import STAR_CTES
 from salesmart.operators.topk import best_of, top_rows
 
@@ -104,12 +103,6 @@ def top_promoted_products(promo_rows: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "product_name", "quantity")
 
 
-def promotion_highlights(wide: DataFrame, n: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Leader and top-n of the promotion rows of ``wide``."""
-    rows = promotion_rows(wide)
-    return promotion_leader(rows), top_promoted_products(rows, n)
-
-
 # Equivalent SQL (DuckDB dialect).
 _SUMMARY_SQL = """
 SELECT product_name, count(DISTINCT pk_sales_order) AS orders,

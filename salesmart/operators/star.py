@@ -135,6 +135,20 @@ def sales_wide_from_staging(headers: DataFrame, details: DataFrame, products: Da
     return x.select(*WIDE_COLUMNS)
 
 
+def rank_in_order(wide: DataFrame) -> DataFrame:
+    """Adds ``_rank``: 1 for the row of each (order, product name) that
+    ``sales_lines`` keeps."""
+    keys = ["pk_sales_order", "product_name"]
+    rest = [c for c in WIDE_COLUMNS if c not in keys and c not in DEDUP_ORDER]
+    order = [F.col(c).asc_nulls_last() for c in DEDUP_ORDER + rest]
+    return wide.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def first_in_order(ranked: DataFrame) -> DataFrame:
+    """The sales lines among rows that ``rank_in_order`` has numbered."""
+    return ranked.where(F.col("_rank") == 1).drop("_rank").withColumn("year_month", month_key("year_month"))
+
+
 def sales_lines(wide: DataFrame) -> DataFrame:
     """One row per (order, product name), a NULL name being one value.
 
@@ -142,14 +156,7 @@ def sales_lines(wide: DataFrame) -> DataFrame:
     and reason name, then by the remaining columns in output order, all
     ascending with NULLs last; ``year_month`` becomes 'yyyy-MM'.  Running it
     on its own output changes nothing."""
-    keys = ["pk_sales_order", "product_name"]
-    rest = [c for c in WIDE_COLUMNS if c not in keys and c not in DEDUP_ORDER]
-    order = [F.col(c).asc_nulls_last() for c in DEDUP_ORDER + rest]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (wide.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
-            .withColumn("year_month", month_key("year_month")))
+    return first_in_order(rank_in_order(wide))
 
 
 # Dimensions that grow with the data -> raw tables they are built from.

@@ -22,7 +22,7 @@ from salesmart.operators import geography as G
 from salesmart.operators import overview as O
 from salesmart.operators import products as P
 from salesmart.operators.filters import FilterState, filter_sales, promotion_rows
-from salesmart.operators.star import sales_lines, wide_from_marts
+from salesmart.operators.star import first_in_order, rank_in_order, wide_from_marts
 from salesmart.plans.warehouse import MARTS, stored_marts
 from salesmart.sources import TableStore
 
@@ -70,20 +70,26 @@ class MartQueryCache:
         return self._result
 
 
-FIGURE_SCHEMA = "tab string, figure string, item string, measure string, value double"
+FILTERED_STAR = "dashboard_rows"
 
 
 def _long(df: DataFrame, tab: str, figure: str, item: str | None, measures: list[str]) -> DataFrame:
-    """Unpivots a report into (tab, figure, item, measure, value)."""
+    """Unpivots a report into (tab, figure, item, measure, value, day);
+    numbers go to ``value`` and dates to ``day``."""
     item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
-    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
-    return (df.select(item_col.alias("item"), F.explode(F.array(*pairs)).alias("m"))
-            .select(F.lit(tab).alias("tab"), F.lit(figure).alias("figure"), "item", "m.measure", "m.value"))
+    dates = {name for name, kind in df.dtypes if kind == "date"}
 
+    def cell(m: str):
+        value, day = (F.lit(None), F.col(m)) if m in dates else (F.col(m), F.lit(None))
+        return F.struct(F.lit(m).alias("measure"), value.cast("double").alias("value"), day.cast("date").alias("day"))
+    return (df.select(item_col.alias("item"), F.explode(F.array(*map(cell, measures))).alias("m"))
+            .select(F.lit(tab).alias("tab"), F.lit(figure).alias("figure"), "item", "m.measure", "m.value", "m.day"))
 
-def dashboard_figures(lines: DataFrame, wide: DataFrame) -> DataFrame:
+
+def dashboard_figures(lines: DataFrame, wide: DataFrame, geolocations: DataFrame | None = None) -> DataFrame:
     """Every figure of the four tabs over already filtered frames, as one
-    long table (tab, figure, item, measure, value)."""
+    long table (tab, figure, item, measure, value, day).  The revenue map's
+    points need the coordinates of places in ``geolocations``."""
     summary = P.product_summary(lines)
     geo = G.geo_summary(lines)
     promo = promotion_rows(wide)
@@ -119,9 +125,9 @@ def dashboard_figures(lines: DataFrame, wide: DataFrame) -> DataFrame:
         _long(C.reason_distribution(wide), "customers", "reason_distribution", "sales_reason_name",
               ["occurrences"]),
         _long(C.customer_summary(wide), "customers", "customer_summary", "customer_full_name",
-              ["gross", "orders", "quantity", "avg_gross_ticket"]),
+              ["gross", "orders", "quantity", "avg_gross_ticket", "last_order_date"]),
         _long(C.customer_ranking(lines).withColumn("item", F.concat_ws("|", "rank", "customer_full_name")),
-              "customers", "customer_ranking", "item", ["gross", "orders", "avg_gross_ticket"]),
+              "customers", "customer_ranking", "item", ["gross", "orders", "avg_gross_ticket", "last_order_date"]),
         _long(geo.withColumn("item", F.concat_ws("|", "level", "place")), "places", "geo_summary", "item",
               ["gross", "orders", "quantity"]),
         _long(G.geo_leaders(geo).withColumn("item", F.concat_ws("|", "level", "place")),
@@ -135,21 +141,25 @@ def dashboard_figures(lines: DataFrame, wide: DataFrame) -> DataFrame:
                                                                    "country_name")),
               "places", "city_ranking", "item", ["gross", "orders", "quantity"]),
     ]
-    # Every part has the same five columns in the same order.
+    if geolocations is not None:
+        points = G.geo_points(lines, geolocations).withColumn("item", F.concat_ws("|", "level", "place"))
+        parts.append(_long(points, "places", "geo_points", "item",
+                           ["gross", "orders", "quantity", "latitude", "longitude"]))
+    # Every part has the same columns in the same order.
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)
     return out
 
 
-def dashboard_refresh(store: TableStore, state: FilterState) -> DataFrame:
+def dashboard_refresh(store: TableStore, state: FilterState, geolocations: DataFrame | None = None) -> DataFrame:
     """All dashboard figures for one filter state, from the stored marts.
 
-    The filtered frames are checkpointed to the shared checkpoint folder
-    first, so the twenty-odd reports read them instead of re-running the
-    star join, and a lost executor recomputes from the checkpoint rather
-    than from the raw tables."""
-    wide = wide_from_marts(stored_marts(store, MARTS))
-    lines = filter_sales(sales_lines(wide), state).checkpoint(eager=True)
-    wide_f = filter_sales(wide, state).checkpoint(eager=True)
-    return dashboard_figures(lines, wide_f)
+    The star join runs once: its filtered rows are stored next to the marts,
+    each numbered within its order and product, so that the deduplicated lines
+    are a part of them.  The twenty-odd reports read only the columns they
+    need from there."""
+    ranked = rank_in_order(wide_from_marts(stored_marts(store, MARTS)))
+    store.write(FILTERED_STAR, filter_sales(ranked, state))
+    rows = store.read(FILTERED_STAR)
+    return dashboard_figures(first_in_order(rows), rows.drop("_rank"), geolocations)

@@ -104,12 +104,14 @@ def test_cache_runs_sql_over_stored_marts(model, store):
 def test_dashboard_figures_equal_the_reports(spark, sf001, store):
     from salesmart import jobs
     from salesmart.operators import customers as C
+    from salesmart.operators import geography as G
     from salesmart.operators import overview as O
     from salesmart.operators.filters import filter_sales
     m = jobs.model(spark, sf001)
     W.write_marts(m, store)
     state = jobs.DASHBOARD_FILTER
-    figs = dashboard_refresh(store, state)
+    places = jobs.geolocation_seed(spark, sf001)
+    figs = dashboard_refresh(store, state, places).cache()
     lines = filter_sales(m.lines(), state)
 
     def figure(name):
@@ -122,6 +124,16 @@ def test_dashboard_figures_equal_the_reports(spark, sf001, store):
     ranking = figure("customer_ranking")
     for r in C.customer_ranking(lines).collect():
         assert ranking[(f"{r['rank']}|{r['customer_full_name']}", "gross")] == pytest.approx(float(r["gross"]))
+        day = figs.where(F.col("item") == f"{r['rank']}|{r['customer_full_name']}").where("measure = 'last_order_date'").first()
+        assert (day["day"], day["value"]) == (r["last_order_date"], None)
+    points = figure("geo_points")
+    expected = G.geo_points(lines, places).collect()
+    assert len(points) == 5 * len(expected) > 0
+    for r in expected:
+        for measure in ("gross", "latitude", "longitude"):
+            assert points[(f"{r['level']}|{r['place']}", measure)] == pytest.approx(float(r[measure]))
+    reasons = C.reason_distribution(filter_sales(m.wide(), state)).collect()
+    assert figure("reason_distribution") == {(r[0], "occurrences"): r[1] for r in reasons}
     kpis = figure("sales_kpis")
     k = O.sales_kpis(lines).first()
     assert kpis[(None, "orders")] == k["orders"] and kpis[(None, "net")] == pytest.approx(float(k["net"]))

@@ -91,9 +91,9 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(cuts))
 
 
-def _distinct(numbers: np.ndarray) -> np.ndarray:
+def _distinct(numbers: np.ndarray, sort: str | None = None) -> np.ndarray:
     """Each number once, in order; sorting is several times faster here than the hashing of ``np.unique``."""
-    numbers = np.sort(numbers, kind="stable")
+    numbers = np.sort(numbers, kind=sort)
     return numbers[np.r_[True, numbers[1:] != numbers[:-1]][:len(numbers)]]
 
 
@@ -107,7 +107,7 @@ def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[s
     b_last = np.searchsorted(b_ends, a_ends[a_last])
     strings, bounds = model.write(a, b, a_last, b_last), a_starts + b_starts
     groups = ["".join(strings[start:end])[:-1] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
-    places = _distinct(np.concatenate((a_ends, b_ends)))  # two tokens overlap in just one stretch between neighbouring ends
+    places = _distinct(np.concatenate((a_ends, b_ends)), "stable")  # two tokens overlap in just one stretch between neighbouring ends
     a_at, b_at = np.repeat(a.astype(np.int64), model.a_sizes[a]), np.repeat(b, model.b_sizes[b])  # the token of each byte
     pairs = a_at[places - 1] << 32 | b_at[places - 1]
     text_ends = np.r_[0, a_ends][a_starts]

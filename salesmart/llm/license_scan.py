@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -24,14 +25,24 @@ from .batches import pieces
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 #: Notices that may be misspelt, their licence and how many letters may be wrong, missing or added.
+#: Words in brackets tell a licence from its relatives, so they must stand as they are.
 NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
-    ("released under the mit license", "mit", 2),
-    ("licensed under the apache license version 2", "apache-2", 3),
+    ("released under the [mit] license", "mit", 2),
+    ("licensed under the apache license version [1]", "apache-1", 3),
+    ("licensed under the apache license version [2]", "apache-2", 3),
     ("licensed under the gnu general public license", "gpl", 4),
+    ("gnu [lesser] general public license", "lgpl", 3),
+    ("gnu [affero] general public license", "agpl", 3),
     ("redistribution and use in source and binary forms", "bsd", 4),
+    ("permission to use copy modify and or distribute this software for any purpose", "isc", 6),
     ("mozilla public license", "mpl", 2),
-    ("licensed under cc by nc", "cc-by-nc", 1),
+    ("eclipse public license", "epl", 2),
+    ("this is free and unencumbered software released into the public domain", "unlicense", 5),
+    ("licensed under [cc] [by]", "cc-by", 1),
+    ("licensed under [cc] [by] [sa]", "cc-by-sa", 1),
+    ("licensed under [cc] [by] [nd]", "cc-by-nd", 1),
+    ("licensed under [cc] [by] [nc]", "cc-by-nc", 1),
     ("all rights reserved", "all-rights-reserved", 1),
 ]
 
@@ -49,14 +60,20 @@ class Notice(NamedTuple):
     match: regex.Pattern
 
 
+def with_errors(phrase: str, edits: int) -> regex.Pattern:
+    """Whole words like ``phrase`` with the fewest errors; those in brackets without any."""
+    stretches = [s.strip().encode() for s in regex.split(r"(\[\w+\])", phrase) if s.strip()]
+    exact = lambda s: s[1:-1] if s.startswith(b"[") else b"(?:%s){e<=%d}" % (regex.escape(s, literal_spaces=True), edits)
+    return regex.compile(b"(?b)(?<= )" + b" ".join(map(exact, stretches)) + b"(?= )")
+
+
 def compiled(notices: list[tuple[str, str, int]]) -> list[Notice]:
     out = []
     for phrase, label, edits in notices:
-        text = phrase.encode()
+        text = phrase.replace("[", "").replace("]", "").encode()
         cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
         parts = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        out.append(Notice(label, len(text), edits, parts,
-                          regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(text, literal_spaces=True), edits))))
+        out.append(Notice(label, len(text), edits, parts, with_errors(phrase, edits)))
     return out
 
 
@@ -81,17 +98,28 @@ def fuzzy_spans(text: bytes, notice: Notice) -> list[tuple[int, int, int]]:
     for start, end in sorted(set(windows)):
         start = max(start, found[-1][1] if found else 0)
         m = notice.match.search(text, start, end) if end - start >= notice.length - notice.edits else None
-        if m:
+        if m and sum(m.fuzzy_counts) <= notice.edits:
             found.append((m.start(), m.end(), sum(m.fuzzy_counts)))
     return found
 
 
+def outermost(spans: list[tuple[Notice, tuple[int, int, int]]]) -> list[tuple[Notice, tuple[int, int, int]]]:
+    """Without the notices that are part of a longer one, such as "CC BY" in "CC BY-ND"."""
+    out, last = [], (0, 0)
+    for notice, span in sorted(spans, key=lambda s: (s[1][0], -s[1][1])):
+        if span[1] > last[1] or span[:2] == last:
+            out.append((notice, span))
+            last = span[:2]
+    return out
+
+
 def scan_text(text: bytes, phrases: list[tuple[bytes, str]], notices: list[Notice]) -> tuple:
     words = text.translate(_WORDS).split()
     line = b" " + b" ".join(words) + b" "
-    word_at = lambda at: line.count(b" ", 0, at) - 1
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    word_at = lambda at: int(np.searchsorted(blanks, at)) - 1
     places = [(at, label) for phrase, label in phrases if phrase in line for at in exact_places(line, phrase)]
-    spans = [(n, s) for n in notices for s in fuzzy_spans(line, n)]
+    spans = outermost([(n, s) for n in notices for s in fuzzy_spans(line, n)])
     base = {label for _, label in places}
     return (
         len(words), len(places),
@@ -109,10 +137,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     ``n_base`` counts the places of exact phrases, ``first_word`` and
     ``last_word`` are the smallest and largest word that one starts at.
     ``labels`` adds those of the notices found with errors, whose word spans
-    are in ``notices``. ``score`` is 1 with an exact phrase, else the best
+    are in ``notices``, by place. ``score`` is 1 with an exact phrase, else the best
     notice's share of right letters, else 0. A null text counts as empty: no
     words, empty labels, score 0. Repeated rows each give a row; columns
-    besides doc_id and text are not read.
+    besides doc_id and text are not read. Time and memory grow in proportion to
+    a text's length.
     """
     exact = [(f" {phrase} ".encode(), label) for phrase, label in phrases.items()]
 

@@ -1,6 +1,7 @@
 import re
+import time
 
-from salesmart.llm.license_scan import PHRASES, compiled, fuzzy_spans, scan_licenses
+from salesmart.llm.license_scan import NOTICES, PHRASES, compiled, fuzzy_spans, scan_licenses, scan_text
 
 # Made-up notices for these tests.
 TEXTS = [
@@ -46,5 +47,30 @@ def test_every_edit_within_the_bound_is_found():
     assert not fuzzy_spans(b" mo illa pub ic lice se ", notice)
 
 
+def test_relatives_of_a_licence_keep_their_own_label(documents):
+    """Made-up notices, some misspelt, each with the labels that it must get."""
+    cases = {
+        "Licensed under the Apache License, Version 1": "apache-1", "Licensed under the Apache Licence, Version 2": "apache-2",
+        "Licensed under the Apache License, Version 3": "", "Licensed under CC BY-ND": "cc-by-nd", "Licenced under CC BY": "cc-by",
+        "small rights reserved": "", "all right reserved": "all-rights-reserved", "released under the MPL license": "",
+        "relased under the MIT licence": "mit", "GNU Leser General Public License": "", "GNU Lesser Genral Public License": "lgpl",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(list(enumerate(cases)))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_long_text_full_of_notices_takes_time_in_proportion():
+    notices = compiled(NOTICES)
+
+    def seconds(n):
+        start = time.process_time()
+        row = scan_text(b"All rights reserved. Mozila public license, and more. " * n, [], notices)
+        assert len(row[-1]) == 2 * n and row[-1][-1]["last_word"] == 8 * n - 3
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 3.5 * seconds(8_000)
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).count() == 0

@@ -1,10 +1,10 @@
 """Fingerprints of documents whose likeness follows that of their texts.
 
 A text's terms are its words, weighted by how often they occur. Consistent
-weighted sampling draws for each term a number from hashes that follow gamma
-distributions; equal terms with like weights draw the same. The terms fall
-into bins, and each bin keeps its smallest draw. The share of bins that agree
-estimates the texts' generalised Jaccard similarity.
+weighted sampling draws a number for each term and coordinate from hashes that
+follow gamma distributions, and each coordinate keeps the smallest draw of all
+terms. Two texts draw the same with a chance that equals their generalised
+Jaccard similarity, so the share of equal coordinates estimates it.
 
 All of it is built from column functions and runs inside Spark's executors
 without Python. The texts are shuffled once; all grouping by document then
@@ -16,41 +16,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS = 64
+#: Coordinates of a fingerprint: the likeness has a standard error of 0.0625 at most.
+SAMPLES = 64
 _BITS = 21  # of a hash that make one number between 0 and 1
 
 
-def term_draws(term: Column, weight: Column) -> tuple[Column, Column]:
-    """The bin of each term (a 64-bit hash) and its draw at this weight."""
-    again = F.xxhash64(term)
+def term_draw(term: Column, log_weight: Column, sample: int) -> Column:
+    """What a term (a 64-bit hash) draws for one coordinate at this weight."""
+    h = F.xxhash64(term, F.lit(sample))
+    again = F.xxhash64(h)
     part = lambda h, k: F.shiftrightunsigned(h, _BITS * k).bitwiseAND(F.lit(2**_BITS - 1)) + 1
     gamma = lambda a, b: F.lit(2 * _BITS * 0.6931471805599453 + 1e-9) - F.ln(a * b)
-    r, c, shift = gamma(part(term, 0), part(term, 1)), gamma(part(term, 2), part(again, 0)), part(again, 1) / F.lit(2.0**_BITS)
-    return part(again, 2) % BINS, F.ln(c) - r * (F.floor(F.ln(weight) / r + shift) - shift + 1)
+    r, c, shift = gamma(part(h, 0), part(h, 1)), gamma(part(h, 2), part(again, 0)), part(again, 1) / F.lit(2.0**_BITS)
+    return F.ln(c) - r * (F.floor(log_weight / r + shift) - shift + 1)
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and the signatures of ``text`` and ``edited``: for each filled bin, bin * 65536 + 16 bits of its smallest draw's hash."""
+    """``keys`` and the signatures of ``text`` and ``edited``: for each coordinate, 16 bits of the smallest draw's hash."""
     both = texts.select(*keys, F.posexplode(F.array("text", "edited")).alias("which", "t"))
-    words = both.select(*keys, "which", F.explode(F.split(F.translate("t", "\n\r\t", "   "), " ")).alias("word"))
-    terms = words.groupBy(*keys, "which", F.xxhash64("word").alias("term")).agg(F.count("*").cast("double").alias("weight"))
-    bin_, draw = term_draws(F.col("term"), F.col("weight"))
-    least = terms.select(*keys, "which", bin_.alias("bin"), draw.alias("draw")).groupBy(*keys, "which", "bin").agg(F.min("draw").alias("draw"))
-    mark = (F.col("bin") * 65536 + F.xxhash64("draw").bitwiseAND(F.lit(65535))).cast("int")
-    of = lambda which: F.sort_array(F.collect_list(F.when(F.col("which") == which, mark)))
+    words = both.select(*keys, "which", F.explode_outer(F.array_remove(F.split(F.translate("t", "\n\r\t", "   "), " "), "")).alias("word"))
+    terms = words.groupBy(*keys, "which", F.xxhash64("word").alias("term")).agg(F.ln(F.count("*")).alias("log_weight"))
+    least = terms.groupBy(*keys, "which").agg(*(F.min(term_draw(F.col("term"), F.col("log_weight"), k)).alias(f"draw_{k}") for k in range(SAMPLES)))
+    marks = F.array(*(F.xxhash64(f"draw_{k}").bitwiseAND(F.lit(65535)).cast("int") for k in range(SAMPLES)))
+    of = lambda which: F.first(F.when(F.col("which") == which, marks), ignorenulls=True)
     return least.groupBy(*keys).agg(of(0).alias("signature"), of(1).alias("edited_signature"))
 
 
 def as_text(signature: Column) -> Column:
-    """Six hexadecimal digits for each filled bin."""
-    return F.array_join(F.transform(signature, lambda s: F.lpad(F.hex(s), 6, "0")), "")
+    """Four hexadecimal digits for each coordinate."""
+    return F.array_join(F.transform(signature, lambda s: F.lpad(F.hex(s), 4, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Of the bins that either signature fills, the share in which they agree."""
-    bins = lambda s: F.transform(s, lambda x: F.shiftright(x, 16))
-    either = F.size(a) + F.size(b) - F.size(F.array_intersect(bins(a), bins(b)))
-    return F.size(F.array_intersect(a, b)) / either
+    """The share of coordinates in which two signatures agree."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
 
 
 def with_next(docs: DataFrame, rows_in_bucket: int = 50, most_buckets: int = 10_000) -> DataFrame:
@@ -86,7 +85,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     way to as many from the start of the next document by descending doc_id,
     or all that it has. ``near_edited`` and ``near_next`` compare the
     fingerprint with that of the edited text and that of the next document.
-    A null text counts as empty. Repeated rows each get a row, one the next of
+    A null text counts as empty; texts without words are like each other and
+    nothing else. The time for a text grows with its number of different words.
+    Repeated rows each get a row, one the next of
     the other.
     """
     texts = with_next(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))

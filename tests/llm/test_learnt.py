@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 from salesmart.llm.fingerprint import fingerprint_documents
 from salesmart.llm.quality import learn_quality, score_quality
@@ -44,6 +45,22 @@ def test_fingerprints(documents):
     assert fingerprint_documents(documents([(1, a), (1, a), (None, b)])).count() == 3
 
 
+def test_likeness_is_that_of_weighted_words(documents):
+    """Made-up texts with one heavy word in common, against their exact generalised Jaccard similarity."""
+    def weighted(a, b):
+        a, b = Counter(a.split()), Counter(b.split())
+        return sum((a & b).values()) / max(1, sum((a | b).values()))
+
+    texts = {}
+    for k in range(150):
+        own = " ".join(f"w{k}x{j}" for j in range(60))
+        texts[k] = " ".join(["the"] * (100 if k < 50 else 10 * (k % 12))) + "  \n" + own + " common" * (k % 7)
+    got = {r.doc_id: r for r in fingerprint_documents(documents(texts.items())).collect()}
+    errors = [got[k].near_next - weighted(texts[k], texts[k - 1]) for k in range(1, 150)]
+    assert abs(sum(errors[:49]) / 49) < 0.03 and abs(sum(errors) / len(errors)) < 0.02
+    assert max(map(abs, errors)) < 0.0625 * 4.5
+
+
 def by_hand(url):
     host = path = ""
     if url and "://" in url:

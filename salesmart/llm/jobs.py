@@ -81,8 +81,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether to crawl each page's address, by rule or by a classifier taught by the rules."""
-    return UF.judge_urls(_table(spark, source_dir, "pages"))
+    """Whether to crawl each page's address, by rule or by a classifier taught by what the pages hold."""
+    pages = _table(spark, source_dir, "pages")
+    return UF.judge_urls(pages, UF.labelled_by_content(pages))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

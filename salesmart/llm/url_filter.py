@@ -1,9 +1,9 @@
 """Which web addresses to crawl: by rules for hosts and paths, else by a classifier of how the address looks.
 
-The classifier is a set of gradient-boosted trees. It learns from addresses
-that are labelled, such as those that the rules decide, and reads only the
-address: lengths, depth, digits, entropy, parameters, and how often
-addresses with the same host ending were blocked.
+The classifier is a set of gradient-boosted trees. It learns from labelled
+addresses, such as those of pages already fetched whose content turned out to
+be junk, and reads only the address: lengths, depth, digits, entropy,
+parameters, and how often addresses with the same host ending were blocked.
 """
 
 from __future__ import annotations
@@ -54,6 +54,18 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def labelled_by_content(pages: DataFrame, most_signs: float = 0.1) -> DataFrame:
+    """url and ``blocked`` of pages (url, html): 1 where more than ``most_signs`` of the visible text are signs that prose doesn't use, or no text shows.
+
+    Pages without an address or content are left out.
+    """
+    shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|\s+", "")
+    shown = F.replace(shown, F.lit("&amp;"), F.lit("&"))
+    signs = F.length(F.regexp_replace(shown, r"[\p{L}\p{M}\p{N}.,;:!?'\"()/-]+", ""))
+    junk = signs > F.length(shown) * most_signs
+    return pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", (junk | (F.length(shown) == 0)).cast("int").alias("blocked"))
+
+
 @dataclass
 class UrlModel:
     """Trees and the host endings they know; without trees, one score for all."""
@@ -74,15 +86,16 @@ def _vectors(described: DataFrame, names: list[str], endings: DataFrame, usual:
 
 
 def learn_urls(labelled: DataFrame, most: int = 20_000, rounds: int = 20, depth: int = 3) -> UrlModel:
-    """Trees from addresses (url, host, path, blocked 0 or 1).
+    """Trees from addresses (url, blocked 0 or 1).
 
-    About ``most`` rows are used, drawn by a hash of the address, so training
-    costs the same at every size. Where only one label occurs, or none, no
-    trees are grown.
+    About ``most`` different addresses are used, drawn by a hash, so training
+    costs the same at every size; one that occurs often counts once, by its
+    mean label. Where only one label occurs, or none, no trees are grown.
     """
-    total = labelled.count()
+    total = labelled.agg(F.approx_count_distinct("url")).first()[0]
     part = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(total, 1)))
-    drawn, names = _described(labelled.where(part).select("url", "host", "path", F.col("blocked").cast("double")).coalesce(2))
+    each = labelled.where(part).groupBy("url").agg(F.round(F.avg("blocked")).alias("blocked")).coalesce(2)
+    drawn, names = _described(each.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}))
     drawn = drawn.persist()
     endings = (drawn.groupBy("ending").agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("ending_blocked"),
                                            F.log1p(F.count("*")).alias("ending_seen"), F.sum("blocked").alias("blocked"), F.count("*").alias("n")))
@@ -98,18 +111,21 @@ def learn_urls(labelled: DataFrame, most: int = 20_000, rounds: int = 20, depth:
     return UrlModel(trees, endings, usual)
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, most: int = 20_000) -> DataFrame:
+def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[tuple[str, str, str]] = RULES, most: int = 20_000) -> DataFrame:
     """page_id, url, host, path, rule, verdict and score of every page (page_id, url).
 
-    The longest rule that fits decides; the trees, taught by the pages that
-    rules decide, judge the rest: ``score`` is their chance of a block, and
+    The longest rule that fits decides; the trees judge the rest. They are
+    taught by ``labelled`` (url, blocked), or, without it, by the pages that
+    rules decide: ``score`` is their chance of a block, and
     from 0.5 on the verdict is one. A null address has an empty host and path
     and is judged like any other. Repeated rows each get a row.
     """
     parts = pages.select("page_id", F.col("url").cast("string")).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules, lambda r: r[0] + r[1]),
                                "says": longest_rule(F.col("host"), F.col("path"), rules, lambda r: r[2])})
-    model = learn_urls(ruled.where("says IS NOT NULL").withColumn("blocked", (F.col("says") == "block").cast("int")), most)
+    if labelled is None:
+        labelled = ruled.where("says IS NOT NULL").select("url", (F.col("says") == "block").cast("int").alias("blocked"))
+    model = learn_urls(labelled, most)
     if model.trees is None:
         scored = ruled.withColumn("score", F.lit(model.usual))
     else:

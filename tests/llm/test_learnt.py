@@ -4,7 +4,7 @@ from collections import Counter
 
 from salesmart.llm.fingerprint import fingerprint_documents
 from salesmart.llm.quality import learn_quality, score_quality
-from salesmart.llm.url_filter import RULES, judge_urls
+from salesmart.llm.url_filter import RULES, judge_urls, labelled_by_content
 
 DRAW = random.Random(6)
 
@@ -86,3 +86,18 @@ def test_rules_and_learnt_verdicts(spark):
     known = [r for r in rows if r.rule]
     assert sum((r.score >= 0.5) == (r.verdict == "block") for r in known) / len(known) > 0.85
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_addresses_of_junk_pages_on_unseen_hosts(spark):
+    """Made-up pages: junk stands under long numbers with many parameters, whatever the host."""
+    junk = lambda k: k % 3 == 0
+    page = lambda k: f"<style>p{{}}</style><p>{'Buy%%% now### *** $$$ ' * 9 if junk(k) else prose(40)}</p><!-- $$$$$$$$ -->"
+    tail = lambda k: f"item/{k * 7919}{k * 104729}?a={k}&b=1&c=2" if junk(k) else f"guide/{prose(2).replace(' ', '-')}"
+    rows = [(k, f"https://{prose(1)}{k % 40}.example.com/en/{tail(k)}", page(k)) for k in range(600)]
+    known = spark.createDataFrame(rows[:300] + rows[:1] * 500 + [(-1, None, "x"), (-2, "http://a.com/", None)], "page_id long, url string, html string")
+    labels = labelled_by_content(known)
+    assert labels.count() == 800 and {r.url: r.blocked for r in labels.collect()} == {u: int(junk(k)) for k, u, _ in rows[:300]}
+    new = spark.createDataFrame([(k, u.replace("example", "elsewhere")) for k, u, _ in rows[300:]], "page_id long, url string")
+    got = judge_urls(new, labels).collect()
+    assert all(r.rule is None for r in got)
+    assert sum((r.verdict == "block") == junk(r.page_id) for r in got) / len(got) > 0.95

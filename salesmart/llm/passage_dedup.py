@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .batches import joined, pieces, words
 from .merges import mixed
-from .storage import checkpointed, stored
+from .storage import briefly_stored, checkpointed
 
 RUN = 5
 #: Words that are read and compared as one piece of a source document.
@@ -135,10 +135,10 @@ def candidates(docs: DataFrame, least_words: int) -> DataFrame:
     """Stretches of words (first, last) that may repeat an earlier document ``source``, ``shift`` words further on."""
     found = seeds(docs, sure_runs(least_words))
     shared = found.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("run")
-    rows = stored(rows_of_runs(docs, found.join(shared, "run"), (sure_runs(least_words), least_words - RUN + 1)))
-    firsts = rows.groupBy("row").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("latest")).where("first.doc_id < latest")
-    near = rows.join(firsts, "row").where("doc_id > first.doc_id").select("doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift"))
-    return near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last"))
+    with briefly_stored(rows_of_runs(docs, found.join(shared, "run"), (sure_runs(least_words), least_words - RUN + 1))) as rows:
+        firsts = rows.groupBy("row").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("latest")).where("first.doc_id < latest")
+        near = rows.join(firsts, "row").where("doc_id > first.doc_id").select("doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift"))
+        return checkpointed(near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last")))
 
 
 def source_parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -229,21 +229,22 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFra
     an id. Repeated rows are treated alike.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    tests = checkpointed(candidates(own, least_words))
+    tests = candidates(own, least_words)
     span = F.sequence(F.floor(F.greatest(F.col("first") + F.col("shift"), F.lit(0)) / PART), F.floor(F.greatest(F.col("last") + F.col("shift"), F.lit(0)) / PART))
     pairs = tests.groupBy("doc_id", "source").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("shift").alias("shifts"),
                                                   F.array_distinct(F.flatten(F.collect_list(span))).alias("parts"))
     needs = pairs.withColumn("part", F.explode("parts")).drop("parts")
     parts = source_parts(own, needs.select("source", "part").distinct())
     each = needs.join(parts, ["source", "part"]).groupBy("doc_id", "source").agg(*(F.first(c).alias(c) for c in ("first", "last", "shifts")), F.collect_list(F.struct("part", "words")).alias("parts"))
-    lists = each.groupBy(F.col("doc_id").alias("tested_id")).agg(F.collect_list(F.struct("source", "shifts", "first", "last", "parts")).alias("tests"))
     names = [c for c in docs.columns if c != "passages"]
+    tested_id, tested = (c + "_" * max(map(len, names)) for c in ("id", "tests"))  # longer than any name in use
+    lists = each.groupBy(F.col("doc_id").alias(tested_id)).agg(F.collect_list(F.struct("source", "shifts", "first", "last", "parts")).alias(tested))
     at = names.index("text")
 
     def cut(batches):
         for batch in pieces(batches, "text", 1 << 20):
             texts, found = batch.column(at).to_pylist(), []
-            for i, tests in enumerate(batch.column("tests").to_pylist()):
+            for i, tests in enumerate(batch.column(len(names)).to_pylist()):
                 spans = []
                 if tests:
                     text = texts[i].encode()
@@ -261,5 +262,4 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFra
                                              [*names, "passages"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(names).schema)
-    tested = docs.select(names).join(lists, F.col("doc_id") == F.col("tested_id"), "left").drop("tested_id")
-    return tested.mapInArrow(cut, schema + ", passages array<struct<first_word: long, end: long, source: long>>")
+    return docs.select(names).join(lists, F.col("doc_id") == F.col(tested_id), "left").drop(tested_id).mapInArrow(cut, schema + ", passages array<struct<first_word: long, end: long, source: long>>")

@@ -94,6 +94,13 @@ def test_passages_with_words_put_in_or_left_out(documents):
     assert [{(p.first_word, p.end) for p in got[k].passages if p.source < 3} for k in (3, 4, 5)] == [{(20, 101)}, {(20, 99)}, {(20, 295)}]
 
 
+def test_columns_named_like_inner_ones_stay(documents):
+    passage = prose(70)
+    docs = documents([(1, passage), (2, f"{passage} {prose(9)}")]).selectExpr("*", "'a' AS tests", "7 AS tested_id", "1 AS source_", "2 AS passages")
+    got = {r.doc_id: r for r in without_repeated_passages(docs, 50).collect()}
+    assert (got[2].tests, got[2].tested_id, got[2].source_) == ("a", 7, 1) and len(got[2].text.split()) == 9 and [p.source for p in got[2].passages] == [1]
+
+
 def test_shorter_passage_before_a_longer_one(documents):
     short, long = prose(60), prose(100)
     rows = [(1, f"{short} {prose(20)} {long}"), (2, f"{short} {prose(20)} {long}")]

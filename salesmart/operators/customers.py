@@ -20,9 +20,11 @@ from salesmart.operators.topk import top_rows
 def top_share(per_key: DataFrame, key: str, n: int) -> DataFrame:
     """From (key, gross) rows, NULL key allowed: one row with the best key
     and its gross, the gross of the n best keys and the total gross over all
-    rows.  Only the n best rows and one total per task meet at the end."""
-    best = (per_key.where(F.col(key).isNotNull())
-            .orderBy(F.desc("gross"), F.asc(key)).limit(n)
+    rows.  Only the n best rows and one total per task meet at the end.  The
+    NULL key is sorted last and dropped after the limit: a filter before it
+    would reach into ``per_key``, which would then be computed twice."""
+    best = (per_key.orderBy(F.col(key).isNull(), F.desc("gross"), F.asc(key)).limit(n)
+            .where(F.col(key).isNotNull())
             .select(F.lit(True).alias("_top"), key, "gross"))
     total = per_key.select(F.lit(False).alias("_top"), F.lit(None).cast("string").alias(key), "gross")
     both = best.unionByName(total)

@@ -8,8 +8,8 @@ order-level attributes, so when the model is built from staging they are
 attached to the order headers first (a quarter of the fact's rows) and the
 order lines are joined last.  The result is the same multiset as joining
 the fact to each dimension, but the large line table is shuffled once, by
-order id, and the deduplication window of ``sales_lines`` reuses that
-partitioning without another exchange.
+order id.  From staging, ``sales_lines`` picks its rows before the joins, so
+that a report moves and sorts only the columns it reads.
 """
 
 from __future__ import annotations
@@ -159,6 +159,45 @@ def sales_lines(wide: DataFrame) -> DataFrame:
     return first_in_order(rank_in_order(wide))
 
 
+def _gathered_first(df: DataFrame, shared: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of each ``keys`` by ``order``, NULLs last.  Rows are dealt
+    out by ``shared``, one of the keys, before the only sort."""
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.repartition(shared).withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
+
+
+def _first_of_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row a key with the first values of ``columns`` in their order, NULLs
+    last.  As an aggregate it has unique keys, so Spark leaves out its left join
+    where a report reads none of the columns."""
+    flagged = F.struct(*[x for c in columns for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    return (df.select(key, *columns).repartition(key).groupBy(key).agg(F.min(flagged).alias("_first"))
+            .select(key, *[F.col(f"_first.{c}").alias(c) for c in columns]))
+
+
+def sales_lines_from_staging(headers: DataFrame, details: DataFrame, products: DataFrame,
+                             cards: DataFrame, reasons: DataFrame, customers: DataFrame,
+                             addresses: DataFrame, dates: DataFrame) -> DataFrame:
+    """``sales_lines`` straight from the staged headers and lines.
+
+    The rows of an order in ``sales_wide`` are all combinations of its header
+    rows, lines, reasons and dimension rows, and they are ranked by the line's
+    columns, then the reason, the header's and the dimensions'.  So the first
+    combination is made of the first row of each, found before they are joined."""
+    orders = _gathered_first(headers.select(*M.HEADER_FACT_COLUMNS), "pk_sales_order", ["pk_sales_order"],
+                             [c for c in WIDE_COLUMNS if c in M.HEADER_FACT_COLUMNS and c != "pk_sales_order"])
+    orders = attach_order_attributes(orders, _first_of_key(cards, "pk_credit_card", ["card_type"]),
+                                     _first_of_key(customers, "pk_customer", ["customer_full_name"]),
+                                     _first_of_key(addresses, "pk_address", ["city", "state_name", "country_name"]), dates)
+    lines = _lookup(details.select(F.col("fk_sales_order").alias("_order"), *M.DETAIL_FACT_COLUMNS), "_order")
+    lines = lines.join(_product_lookup(products), F.col("fk_product") == F.col("_product"), "left").drop("_product")
+    lines = _gathered_first(lines, "_order", ["_order", "product_name"], M.DETAIL_FACT_COLUMNS)
+    reason = _first_of_key(_reason_lookup(reasons), "_reason_order", ["sales_reason_name"])
+    x = (orders.join(reason, F.col("pk_sales_order") == F.col("_reason_order"), "left")
+         .join(lines, F.col("pk_sales_order") == F.col("_order"), "left"))
+    return M.line_measures(x).select(*WIDE_COLUMNS).withColumn("year_month", month_key("year_month"))
+
+
 # Dimensions that grow with the data -> raw tables they are built from.
 GROWING_DIMENSIONS = {
     "dim_customers": ("customer_account", "person", "retail_store"),
@@ -204,14 +243,16 @@ class SalesModel:
         """Any staging model or mart by name."""
         return self.mart(name) if name in M.MART_INPUTS else self.staging(name)
 
+    def _star_inputs(self) -> list[DataFrame]:
+        return [self.staging("stg_sales_order_headers"), self.staging("stg_sales_order_details"),
+                self.mart("dim_products"), self.mart("dim_credit_cards"), self.mart("dim_sales_reasons"),
+                self.mart("dim_customers"), self.mart("dim_addresses"), self.mart("dim_dates")]
+
     def wide(self) -> DataFrame:
-        return self._memo("sales_wide", lambda: sales_wide_from_staging(
-            self.staging("stg_sales_order_headers"), self.staging("stg_sales_order_details"),
-            self.mart("dim_products"), self.mart("dim_credit_cards"), self.mart("dim_sales_reasons"),
-            self.mart("dim_customers"), self.mart("dim_addresses"), self.mart("dim_dates")))
+        return self._memo("sales_wide", lambda: sales_wide_from_staging(*self._star_inputs()))
 
     def lines(self) -> DataFrame:
-        return self._memo("sales_lines", lambda: sales_lines(self.wide()))
+        return self._memo("sales_lines", lambda: sales_lines_from_staging(*self._star_inputs()))
 
 
 def wide_from_marts(marts: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from support import rows_of
 from salesmart.functions import gross_total, net_total
 from salesmart.operators import overview as O
-from salesmart.operators.star import SalesModel
+from salesmart.operators.star import SalesModel, sales_lines
 from salesmart.sources import RAW_SCHEMAS, Sources
 
 
@@ -82,3 +82,17 @@ def test_dedup_reuses_the_order_partitioning(spark, sf001, capsys):
     assert re.search(r"Exchange hashpartitioning\(pk_sales_order#\d+L?, \d+\)", plan)
     assert not re.search(r"Exchange hashpartitioning\(pk_sales_order#\d+L?, product_name", plan)
     assert "WindowGroupLimit" in plan
+
+
+def test_sales_lines_keep_the_first_of_repeated_rows(spark, sf001):
+    """Headers, lines, reasons and dimension rows that repeat with other values, made up for the test."""
+    plain = Sources(spark, sf001)
+    tables = {n: plain[n] for n in RAW_SCHEMAS}
+    other = {"salesorderheader": ("customerid", "NULL"), "salesorderdetail": ("orderqty", "orderqty - 1"),
+             "salesorderheadersalesreason": ("salesreasonid", "salesreasonid + 1"), "person": ("firstname", "'Aa'"),
+             "address": ("city", "NULL"), "creditcard": ("cardtype", "NULL")}
+    for name, (column, value) in other.items():
+        df = tables[name]
+        tables[name] = df.unionByName(df.withColumn(column, F.expr(f"CAST({value} AS {dict(df.dtypes)[column]})")))
+    model = SalesModel(Sources(spark, None, tables))
+    assert rows_of(model.lines()) == rows_of(sales_lines(model.wide()))

@@ -6,6 +6,9 @@ Places are grouped by exact text at each level, so a city name shared by
 several states is one place, except in ``city_ranking``, which tells
 cities apart by state and country.  Multi-level reports unpivot the rows
 once and aggregate all levels in one pass.
+
+``lines`` are sales lines: an order has one place, and each of its product
+names one row.  So orders are counted as rows, without a set of their ids.
 """
 
 from __future__ import annotations
@@ -28,15 +31,25 @@ def _by_level(lines: DataFrame, *extra: str) -> DataFrame:
     return lines.selectExpr(f"stack({len(LEVELS)}, {pairs}) AS (level, place)", *extra)
 
 
+def _orders_by_place(lines: DataFrame) -> DataFrame:
+    """(city, state, country): gross, orders and items, each order's lines added
+    up first, where they already lie together."""
+    places = list(LEVELS.values())
+    return (lines.groupBy("pk_sales_order", *places)
+            .agg(F.sum("gross_total").alias("gross"), F.sum("order_quantity").alias("quantity"))
+            .groupBy(*places)
+            .agg(empty_sum("gross", GROSS_TYPE).alias("gross"), F.count("pk_sales_order").alias("orders"),
+                 empty_sum("quantity", "bigint").alias("quantity")))
+
+
 def geo_summary(lines: DataFrame) -> DataFrame:
     """(level, place): gross, distinct orders and items, NULL places left
     out of their level."""
-    return (_by_level(lines, "gross_total", "pk_sales_order", "order_quantity")
+    return (_by_level(_orders_by_place(lines), "gross", "orders", "quantity")
             .where(F.col("place").isNotNull())
             .groupBy("level", "place")
-            .agg(empty_sum("gross_total", GROSS_TYPE).alias("gross"),
-                 F.countDistinct("pk_sales_order").alias("orders"),
-                 empty_sum("order_quantity", "bigint").alias("quantity")))
+            .agg(empty_sum("gross", GROSS_TYPE).alias("gross"), F.sum("orders").alias("orders"),
+                 empty_sum("quantity", "bigint").alias("quantity")))
 
 
 def geo_leaders(summary: DataFrame) -> DataFrame:
@@ -67,11 +80,12 @@ def city_concentration(summary: DataFrame, n: int = 10) -> DataFrame:
 def region_product_ticket(lines: DataFrame) -> DataFrame:
     """(level, place, product): gross, distinct orders and average gross
     ticket, both names non-NULL."""
-    return (_by_level(lines, "product_name", "gross_total", "pk_sales_order")
-            .where(F.col("place").isNotNull() & F.col("product_name").isNotNull())
+    per = (lines.where(F.col("product_name").isNotNull()).groupBy(*LEVELS.values(), "product_name")
+           .agg(F.sum("gross_total").alias("gross"), F.count("pk_sales_order").alias("orders")))
+    return (_by_level(per, "product_name", "gross", "orders")
+            .where(F.col("place").isNotNull())
             .groupBy("level", "place", "product_name")
-            .agg(empty_sum("gross_total", GROSS_TYPE).alias("gross"),
-                 F.countDistinct("pk_sales_order").alias("orders"))
+            .agg(empty_sum("gross", GROSS_TYPE).alias("gross"), F.sum("orders").alias("orders"))
             .withColumn("avg_gross_ticket", ratio("gross", "orders")))
 
 
@@ -87,12 +101,7 @@ def top_region_product_tickets(tickets: DataFrame, n: int = 20) -> DataFrame:
 def city_ranking(lines: DataFrame, n: int = 10) -> DataFrame:
     """The n (city, state, country) groups with the largest gross."""
     keys = ["city", "state_name", "country_name"]
-    per = (lines.where(F.col("city").isNotNull() & F.col("state_name").isNotNull()
-                       & F.col("country_name").isNotNull())
-           .groupBy(*keys)
-           .agg(empty_sum("gross_total", GROSS_TYPE).alias("gross"),
-                F.countDistinct("pk_sales_order").alias("orders"),
-                empty_sum("order_quantity", "bigint").alias("quantity")))
+    per = _orders_by_place(lines).dropna(subset=keys)
     ranked = top_rows(per, n, [F.desc("gross"), *[F.asc(k) for k in keys]])
     return ranked.select(F.col("rank").cast("int"), *keys, "gross", "orders", "quantity")
 

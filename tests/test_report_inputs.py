@@ -13,6 +13,7 @@ PLACES = {"address", "stateprovince", "countryregion"}
 READS = {
     "customer_concentration": ORDERS | CUSTOMERS,
     "filter_options": ORDERS | PLACES | {"creditcard", "salesorderheadersalesreason", "salesreason"},
+    "card_type_distribution": ORDERS | {"creditcard"},
 }
 
 

@@ -14,6 +14,7 @@ READS = {
     "customer_concentration": ORDERS | CUSTOMERS,
     "filter_options": ORDERS | PLACES | {"creditcard", "salesorderheadersalesreason", "salesreason"},
     "card_type_distribution": ORDERS | {"creditcard"},
+    "delivery_performance": ORDERS,
 }
 
 

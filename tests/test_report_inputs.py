@@ -15,6 +15,7 @@ READS = {
     "filter_options": ORDERS | PLACES | {"creditcard", "salesorderheadersalesreason", "salesreason"},
     "card_type_distribution": ORDERS | {"creditcard"},
     "delivery_performance": ORDERS,
+    "filtered_sales_kpis": ORDERS | PLACES | {"creditcard"},
 }
 
 

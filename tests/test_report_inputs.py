@@ -16,6 +16,7 @@ READS = {
     "card_type_distribution": ORDERS | {"creditcard"},
     "delivery_performance": ORDERS,
     "filtered_sales_kpis": ORDERS | PLACES | {"creditcard"},
+    "sales_kpis": ORDERS,
 }
 
 

@@ -17,6 +17,7 @@ READS = {
     "delivery_performance": ORDERS,
     "filtered_sales_kpis": ORDERS | PLACES | {"creditcard"},
     "sales_kpis": ORDERS,
+    "status_summary": ORDERS,
 }
 
 

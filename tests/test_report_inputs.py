@@ -18,6 +18,7 @@ READS = {
     "filtered_sales_kpis": ORDERS | PLACES | {"creditcard"},
     "sales_kpis": ORDERS,
     "status_summary": ORDERS,
+    "filtered_geo_summary": ORDERS | PLACES | {"creditcard"},
 }
 
 

@@ -19,6 +19,7 @@ READS = {
     "sales_kpis": ORDERS,
     "status_summary": ORDERS,
     "filtered_geo_summary": ORDERS | PLACES | {"creditcard"},
+    "geo_leaders": ORDERS | PLACES,
 }
 
 

@@ -20,6 +20,7 @@ READS = {
     "status_summary": ORDERS,
     "filtered_geo_summary": ORDERS | PLACES | {"creditcard"},
     "geo_leaders": ORDERS | PLACES,
+    "geo_summary": ORDERS | PLACES,
 }
 
 

@@ -21,6 +21,7 @@ READS = {
     "filtered_geo_summary": ORDERS | PLACES | {"creditcard"},
     "geo_leaders": ORDERS | PLACES,
     "geo_summary": ORDERS | PLACES,
+    "product_leaders": ORDERS,
 }
 
 

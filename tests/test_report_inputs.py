@@ -22,6 +22,7 @@ READS = {
     "geo_leaders": ORDERS | PLACES,
     "geo_summary": ORDERS | PLACES,
     "product_leaders": ORDERS,
+    "product_summary": ORDERS,
 }
 
 

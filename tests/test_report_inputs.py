@@ -23,6 +23,7 @@ READS = {
     "geo_summary": ORDERS | PLACES,
     "product_leaders": ORDERS,
     "product_summary": ORDERS,
+    "customer_frequency": CUSTOMERS | {"salesorderheader"},
 }
 
 

@@ -24,6 +24,7 @@ READS = {
     "product_leaders": ORDERS,
     "product_summary": ORDERS,
     "customer_frequency": CUSTOMERS | {"salesorderheader"},
+    "monthly_sales": ORDERS,
 }
 
 

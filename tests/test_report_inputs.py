@@ -25,6 +25,7 @@ READS = {
     "product_summary": ORDERS,
     "customer_frequency": CUSTOMERS | {"salesorderheader"},
     "monthly_sales": ORDERS,
+    "city_ranking": ORDERS | PLACES,
 }
 
 

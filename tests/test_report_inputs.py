@@ -26,6 +26,7 @@ READS = {
     "customer_frequency": CUSTOMERS | {"salesorderheader"},
     "monthly_sales": ORDERS,
     "city_ranking": ORDERS | PLACES,
+    "top_by_revenue": ORDERS | CUSTOMERS | PLACES,
 }
 
 

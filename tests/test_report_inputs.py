@@ -27,6 +27,7 @@ READS = {
     "monthly_sales": ORDERS,
     "city_ranking": ORDERS | PLACES,
     "top_by_revenue": ORDERS | CUSTOMERS | PLACES,
+    "filtered_customer_ranking": ORDERS | CUSTOMERS | PLACES | {"creditcard"},
 }
 
 

@@ -28,6 +28,7 @@ READS = {
     "city_ranking": ORDERS | PLACES,
     "top_by_revenue": ORDERS | CUSTOMERS | PLACES,
     "filtered_customer_ranking": ORDERS | CUSTOMERS | PLACES | {"creditcard"},
+    "region_product_ticket": ORDERS | PLACES,
 }
 
 
@@ -35,3 +36,8 @@ READS = {
 def test_report_reads_only_the_tables_it_needs(spark, sf001, report):
     files = getattr(jobs, report)(spark, sf001).inputFiles()
     assert {os.path.basename(f).removesuffix(".parquet") for f in files} == READS[report]
+
+
+def test_orders_per_place_and_product_need_no_set_of_ids(spark, sf001, capsys):
+    jobs.region_product_ticket(spark, sf001).explain(True)
+    assert "count(distinct" not in capsys.readouterr().out.lower()

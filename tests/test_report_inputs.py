@@ -29,6 +29,7 @@ READS = {
     "top_by_revenue": ORDERS | CUSTOMERS | PLACES,
     "filtered_customer_ranking": ORDERS | CUSTOMERS | PLACES | {"creditcard"},
     "region_product_ticket": ORDERS | PLACES,
+    "top_region_product_tickets": ORDERS | PLACES,
 }
 
 

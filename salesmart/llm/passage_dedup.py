@@ -4,7 +4,9 @@ Two passages that are alike enough share a long row of five-word runs without
 a change. Of each row of that length, the run with the smallest hash is
 picked, so both passages pick it. Around picked runs that several documents
 have, all rows of that length, and all of a whole passage's, meet the earliest
-equal one. So each wording has its own source, whoever else has the run.
+equal one. So do picked runs that stand close together: where the text on one
+side of a change also stands in one earlier document, and that on its other side
+in another, the two sides together still lead to the document that has both.
 
 Around such places, all runs of the two documents are compared, so words may
 be put in, left out or replaced.
@@ -14,16 +16,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import joined, pieces, words
 from .merges import mixed
-from .storage import briefly_stored, checkpointed
+from .storage import checkpointed
 
 RUN = 5
 #: Words that are read and compared as one piece of a source document.
 PART = 64
+#: With how many of the next shared runs each shared run is paired.
+NEXT_HITS = 4
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -88,6 +92,18 @@ def sure_runs(least_words: int) -> int:
     return min(n, *(int(np.ceil(max(32 * k, 0.8 * (n + 4 * k)) / (k + 1))) for k in range(1, n + 1)))
 
 
+def word_hashes(docs: DataFrame) -> DataFrame:
+    """doc_id and ``words``, a hash of 32 bits for each word: shorter than the text where documents have to move."""
+
+    def find(batches):
+        for batch in pieces(batches, "text", 1 << 20):
+            word, _, _, owner = words(*joined(batch.column("text")))
+            data, first = word.astype(np.uint32).tobytes(), np.searchsorted(owner, np.arange(batch.num_rows + 1)) * 4
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([data[a:b] for a, b in zip(first, first[1:])], pa.binary())], ["doc_id", "words"])
+
+    return docs.mapInArrow(find, "doc_id long, words binary")
+
+
 def seeds(docs: DataFrame, width: int) -> DataFrame:
     """run, doc_id and place of the runs that are the smallest of ``width`` in a row, and how many runs to either side are larger."""
 
@@ -96,7 +112,7 @@ def seeds(docs: DataFrame, width: int) -> DataFrame:
             text, starts = joined(batch.column("text"))
             word, _, _, owner = words(text, starts)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            run = runs(word)
+            run = runs(word.astype(np.uint32).astype(np.uint64))
             left, at, right, text_no = compact_windows(run, first[:-1], np.maximum(first[:-1], first[1:] - RUN + 1), width).T
             yield pa.RecordBatch.from_arrays([pa.array(run[at].view(np.int64)), batch.column("doc_id").take(pa.array(text_no)), *(pa.array(x.astype(np.int32)) for x in (at - first[text_no], at - left, right - at))],
                                              ["run", "doc_id", "place", "before", "after"])
@@ -105,57 +121,74 @@ def seeds(docs: DataFrame, width: int) -> DataFrame:
 
 
 def rows_of_runs(docs: DataFrame, hits: DataFrame, widths: tuple[int, ...]) -> DataFrame:
-    """A checksum of each row of so many runs whose smallest is among ``hits``, with doc_id and place."""
+    """A checksum of each row of so many runs whose smallest is among ``hits``, and one of each two hits that stand close together.
+
+    Rows with the same smallest run travel as one ``bundle`` for every 16
+    places that it can have in them: ``nth`` is its place in the first of
+    ``checks``, which starts at ``place``; each next one starts a run earlier.
+    """
 
     def find(batches):
-        for batch in pieces(batches, "text", 1 << 20):
-            text, starts = joined(batch.column("text"))
-            word, _, _, owner = words(text, starts)
-            first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            run = runs(word)
+        for batch in pieces(batches, "words", 1 << 19):
+            data, starts = joined(batch.column("words"))
+            first = starts // 4
+            run = runs(data.view(np.uint32).astype(np.uint64))
             powers, inverse = (np.cumprod(np.full(len(run), x, np.uint64)) for x in (_STEP, pow(_STEP, -1, 2**64)))
             total = np.r_[np.uint64(0), np.cumsum(run * powers)]
             hits = batch.column("hits")
             text_no, hit = np.repeat(np.arange(batch.num_rows), hits.value_lengths().to_numpy()), hits.flatten()
             place, before, after = (hit.field(c).to_numpy().astype(np.int64) for c in ("place", "before", "after"))
+            smallest = run[place + first[text_no]]
+
+            def bundles(key, of, nth, start, cuts, checks):
+                lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(checks.astype(np.uint32).view(np.int32)))
+                return pa.RecordBatch.from_arrays([pa.array(mixed(key).view(np.int64)), batch.column("doc_id").take(pa.array(text_no[of])), pa.array(nth.astype(np.int32)), pa.array(start.astype(np.int32)), lists],
+                                                  ["bundle", "doc_id", "nth", "place", "checks"])
+
             for width in widths:
                 least, most = np.maximum(width - 1 - after, 0), np.minimum(before, width - 1)
                 n = np.maximum(most - least + 1, 0)
                 of = np.repeat(np.arange(len(n)), n)
-                start = (place - most)[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-                at = start + first[text_no[of]]
-                check = mixed((total[at + width] - total[at]) * inverse[at] + np.uint64(width))
-                yield pa.RecordBatch.from_arrays([pa.array(check.view(np.int64)), batch.column("doc_id").take(pa.array(text_no[of])), pa.array(start.astype(np.int32))], ["row", "doc_id", "place"])
-
-    lists = hits.groupBy("doc_id").agg(F.collect_set(F.struct("place", "before", "after")).alias("hits"))
-    return docs.join(lists, "doc_id").select("doc_id", "text", "hits").mapInArrow(find, "row long, doc_id long, place int")
+                nth = least[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+                at = place[of] - nth + first[text_no[of]]
+                check = mixed((total[at + width] - total[at]) * inverse[at] + np.uint64(width)) >> np.uint64(32)
+                opens = np.flatnonzero(np.diff(of * width + nth // 16, prepend=-1))
+                key = smallest[of[opens]] + (width * width + nth[opens] // 16).astype(np.uint64)
+                yield bundles(key, of[opens], nth[opens], (place[of] - nth)[opens], np.r_[opens, len(of)], check)
+            for step in range(1, NEXT_HITS + 1):
+                one, other = np.arange(max(0, len(place) - step)), np.arange(step, max(step, len(place)))
+                close = (text_no[one] == text_no[other]) & (smallest[one] != smallest[other]) & (place[other] - place[one] <= max(widths))
+                one, other = one[close], other[close]
+                yield bundles(mixed(smallest[one]) + smallest[other], one, np.zeros(len(one)), place[one], np.arange(len(one) + 1), np.zeros(len(one)))
+
+    lists = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "before", "after"))).alias("hits"))
+    return word_hashes(docs).join(lists, "doc_id").select("doc_id", "words", "hits").mapInArrow(find, "bundle long, doc_id long, nth int, place int, checks array<int>")
 
 
 def candidates(docs: DataFrame, least_words: int) -> DataFrame:
     """Stretches of words (first, last) that may repeat an earlier document ``source``, ``shift`` words further on."""
-    found = seeds(docs, sure_runs(least_words))
-    shared = found.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").select("run")
-    with briefly_stored(rows_of_runs(docs, found.join(shared, "run"), (sure_runs(least_words), least_words - RUN + 1))) as rows:
-        firsts = rows.groupBy("row").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("latest")).where("first.doc_id < latest")
-        near = rows.join(firsts, "row").where("doc_id > first.doc_id").select("doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift"))
-        return checkpointed(near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last")))
+    holders = Window.partitionBy("run")
+    shared = seeds(docs, sure_runs(least_words)).withColumns({"earliest": F.min("doc_id").over(holders), "latest": F.max("doc_id").over(holders)}).where("earliest < latest")
+    rows = rows_of_runs(docs, shared, (sure_runs(least_words), least_words - RUN + 1)).repartition("bundle")
+    rows = rows.select("bundle", "doc_id", "nth", "place", F.posexplode("checks").alias("k", "check")).select("bundle", (F.col("nth") + F.col("k")).alias("nth"), "check", "doc_id", (F.col("place") - F.col("k")).alias("place"))
+    near = (rows.withColumn("first", F.min(F.struct("doc_id", "place")).over(Window.partitionBy("bundle", "nth", "check"))).where("doc_id > first.doc_id")
+            .select("doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift")))
+    return checkpointed(near.groupBy("doc_id", "source", "shift").agg(F.min(F.col("place") - 2 * least_words).alias("first"), F.max(F.col("place") + 2 * least_words + RUN - 1).alias("last")))
 
 
 def source_parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The word hashes of the wanted parts (source, part) of documents."""
 
     def cut(batches):
-        for batch in pieces(batches, "text", 1 << 20):
-            text, starts = joined(batch.column("text"))
-            word, _, _, owner = words(text, starts)
-            first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            rows = [(doc_id, part, word[first[i] + part * PART:min(first[i + 1], first[i] + (part + 1) * PART)].tobytes())
+        for batch in pieces(batches, "words", 1 << 19):
+            data, starts = joined(batch.column("words"))
+            rows = [(doc_id, part, data[starts[i] + part * PART * 4:min(starts[i + 1], starts[i] + (part + 1) * PART * 4)].tobytes())
                     for i, (doc_id, parts) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("parts").to_pylist())) for part in parts]
             ids, part, hashes = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(part, pa.int64()), pa.array(hashes, pa.binary())], ["source", "part", "words"])
 
     lists = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_list("part").alias("parts"))
-    return docs.join(lists, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut, "source long, part long, words binary").dropDuplicates(["source", "part"])
+    return word_hashes(docs).join(lists, "doc_id").select("doc_id", "words", "parts").mapInArrow(cut, "source long, part long, words binary").dropDuplicates(["source", "part"])
 
 
 def places_held(run: np.ndarray, expected: np.ndarray, held: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -198,9 +231,10 @@ def alike_stretches(place: np.ndarray, source_place: np.ndarray, least_words: in
 def repeated_stretches(word: np.ndarray, tests: list[dict], least_words: int) -> list[tuple[int, int, int]]:
     """(first word, end, source) of the stretches that near-repeat a source; each test holds the shifts and words to try."""
     out = []
+    word = word.astype(np.uint32).astype(np.uint64)
     for t in tests:
         parts = sorted(t["parts"], key=lambda p: p["part"])
-        pieces_held = [np.frombuffer(p["words"], np.uint64) for p in parts]
+        pieces_held = [np.frombuffer(p["words"], np.uint32).astype(np.uint64) for p in parts]
         at = np.concatenate([p["part"] * PART + np.arange(len(w)) for p, w in zip(parts, pieces_held)])
         held = runs(np.concatenate(pieces_held))
         whole = at[RUN - 1:] - at[:len(held)] == RUN - 1
@@ -235,7 +269,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFra
                                                   F.array_distinct(F.flatten(F.collect_list(span))).alias("parts"))
     needs = pairs.withColumn("part", F.explode("parts")).drop("parts")
     parts = source_parts(own, needs.select("source", "part").distinct())
-    each = needs.join(parts, ["source", "part"]).groupBy("doc_id", "source").agg(*(F.first(c).alias(c) for c in ("first", "last", "shifts")), F.collect_list(F.struct("part", "words")).alias("parts"))
+    each = needs.join(parts, ["source", "part"]).repartition("doc_id").groupBy("doc_id", "source").agg(*(F.first(c).alias(c) for c in ("first", "last", "shifts")), F.collect_list(F.struct("part", "words")).alias("parts"))
     names = [c for c in docs.columns if c != "passages"]
     tested_id, tested = (c + "_" * max(map(len, names)) for c in ("id", "tests"))  # longer than any name in use
     lists = each.groupBy(F.col("doc_id").alias(tested_id)).agg(F.collect_list(F.struct("source", "shifts", "first", "last", "parts")).alias(tested))

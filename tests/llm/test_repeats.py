@@ -127,6 +127,17 @@ def test_every_passage_with_one_edit_is_found(documents):
     assert [k for k in range(400) if got[k] or not any(a <= 10 and b >= 60 and source == k for a, b, source in got[1000 + k])] == []
 
 
+def test_edited_passage_whose_sides_stand_in_different_earlier_documents(documents):
+    rows = []
+    for k in range(0, 400, 4):
+        passage = prose(60).split()
+        edited = [*passage[:30], "changed", *passage[31:]]
+        rows += [(k, f"{prose(20)} {' '.join(passage[:30])} {prose(20)}"), (k + 1, f"{prose(20)} {' '.join(passage[30:])} {prose(20)}"),
+                 (k + 2, f"{prose(20)} {' '.join(passage)} {prose(20)}"), (k + 3, f"{prose(20)} {' '.join(edited)} {prose(20)}")]
+    got = {r.doc_id: [(p.first_word, p.end, p.source) for p in r.passages] for r in without_repeated_passages(documents(rows), 50).collect()}
+    assert [k for k in range(0, 400, 4) if got[k] or got[k + 1] or got[k + 2] or got[k + 3] != [(20, 80, k + 2)]] == []
+
+
 def test_checksums_of_stretches_use_all_bits():
     text = np.frombuffer(prose(2000).encode(), np.uint8)
     assert np.bitwise_or.reduce(stretches(text, np.array([0, len(text)]), 100)[1]) == 2**64 - 1

@@ -8,8 +8,8 @@ signatures agree in a coordinate as often as their documents are alike.
 
 Documents that agree in a whole band of coordinates are compared word run by
 word run, and linked from a likeness of 0.8 on. Equal texts are one from the
-start. In a band where very many agree, each is first compared with the band's
-leaders only. Where that leaves a band in several groups, its documents meet
+start. In a band, each is first compared with the first one only, and where that
+leaves several groups, with a few leaders of other groups than its own. Where that leaves a band in several groups, its documents meet
 again by their rarest word runs: two texts that are alike enough share one of
 these for certain, so no link between the groups is lost.
 """
@@ -115,16 +115,16 @@ def band_keys(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sign, "doc_id long, text_sum binary, bands array<long>")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes that agree in a band: each node with the band's leaders."""
-    buckets = nodes.select("node", F.explode("bands").alias("band"))
+def candidate_pairs(nodes: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes that agree in a band but not in their ``component``: each node with the band's first ``most``."""
+    buckets = nodes.select("node", "component", F.explode("bands").alias("band"))
     order = Window.partitionBy("band").orderBy("node")
-    leaders = buckets.withColumn("n", F.row_number().over(order)).where(F.col("n") <= LEADERS).select("band", F.col("node").alias("a"))
-    return buckets.select("band", F.col("node").alias("b")).join(leaders, "band").where("a < b").select("a", "b").distinct()
+    leaders = buckets.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("band", F.col("node").alias("a"), F.col("component").alias("a_component"))
+    return buckets.withColumnRenamed("node", "b").join(leaders, "band").where("a < b AND component <> a_component").select("a", "b").distinct()
 
 
-def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """``pairs`` with the exact likeness of their word runs."""
+def sorted_runs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The word runs of every node in ``pairs``."""
 
     def runs_of(batches):
         for batch in pieces(batches, "text", 1 << 20):
@@ -132,8 +132,15 @@ def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             runs, owner = word_runs(text, starts)
             sort_each(runs, owner)
             cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)) * 8
-            sorted_runs = runs.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([sorted_runs[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "runs"])
+            data = runs.tobytes()
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "runs"])
+
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return checkpointed(documents.join(needed, "node").select("node", "text").mapInArrow(runs_of, "node long, runs binary"))
+
+
+def compared(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``pairs`` with the exact likeness of their word runs."""
 
     def compare(batches):
         for batch in batches:
@@ -146,12 +153,14 @@ def compared(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 out.append(shared / max(1, len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(out, pa.float64())], ["a", "b", "likeness"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    runs = checkpointed(documents.join(needed, "node").select("node", "text").mapInArrow(runs_of, "node long, runs binary"))
     side = lambda c: runs.select(F.col("node").alias(c), F.col("runs").alias(f"runs_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long, likeness double")
 
 
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b), a < b, that may still link different ``groups`` within bands of more nodes than leaders serve.
 
@@ -168,8 +177,7 @@ def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFra
             runs, owner = word_runs(*joined(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner)), pa.array(runs.view(np.int64))], ["node", "run"])
 
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets = grouped.select("node", "component", F.explode("bands").alias("band"))
+    buckets = _grouped(nodes, groups).select("node", "component", F.explode("bands").alias("band"))
     apart = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_nodes = buckets.join(apart.where((F.col("n") > LEADERS + 1) & (F.col("low") < F.col("high"))), "band", "left_semi").select("node", "component").distinct()
     open_nodes = checkpointed(open_nodes)
@@ -198,13 +206,18 @@ def _groups(docs: DataFrame, least: float) -> DataFrame:
     first = signed.groupBy("text_sum").agg(F.min("own").alias("node"))
     nodes = checkpointed(signed.join(first, "text_sum").select("doc_id", "own", "node", F.when(F.col("own") == F.col("node"), F.col("bands")).alias("bands")))
     banded, texts = nodes.where("bands IS NOT NULL").dropDuplicates(["node"]), own.withColumn("node", _own_id())
-    linked = lambda pairs: checkpointed(compared(pairs, texts).where(F.col("likeness") >= least).select("a", "b").distinct())
-    pairs = checkpointed(candidate_pairs(banded))
+    pairs = checkpointed(candidate_pairs(banded.withColumn("component", F.col("node")), 1))
+    runs = sorted_runs(pairs, texts)  # of all nodes that share a band, so of those in later pairs too
+    linked = lambda pairs: checkpointed(compared(pairs, runs).where(F.col("likeness") >= least).select("a", "b").distinct())
     links = linked(pairs)
     groups = connected_components(links)
-    more = linked(checkpointed(pairs_beyond_leaders(banded, groups, texts, least).join(pairs, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for further in (lambda: candidate_pairs(_grouped(banded, groups), LEADERS), lambda: pairs_beyond_leaders(banded, groups, texts, least)):
+        untried = checkpointed(further().join(pairs, ["a", "b"], "left_anti"))
+        more = linked(untried)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
+        pairs = pairs.unionByName(untried)
     return nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
 
 

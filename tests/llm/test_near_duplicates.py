@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.minhash_dedup import near_duplicates, signatures, without_near_duplicates
+from salesmart.llm.minhash_dedup import candidate_pairs, near_duplicates, signatures, without_near_duplicates
 
 DRAW = random.Random(3)
 WORDS = [f"word{i}" for i in range(3000)]
@@ -49,6 +49,13 @@ def test_crowded_bands_lose_no_link(documents):
     assert got == {**{i: i for i in range(60)}, **{60 + i: 20 + i for i in range(40)}}
 
 
+def test_one_group_is_not_compared_with_every_leader(documents):
+    """Nodes that are in one group already need no more pairs, however many agree in a band."""
+    spark = documents([]).sparkSession
+    nodes = spark.createDataFrame([(k, 0 if k < 40 else k, [7]) for k in range(42)], "node long, component long, bands array<long>")
+    assert {tuple(r) for r in candidate_pairs(nodes, 8).collect()} == {(a, b) for a in range(8) for b in (40, 41)}
+
+
 def test_odd_rows_and_one_row_for_each_group(documents):
     a = text()
     rows = [(5, a), (5, a), (7, changed(a, 1)), (None, text()), (1, None), (2, ""), (3, " "), (None, a)]

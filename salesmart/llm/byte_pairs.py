@@ -94,7 +94,7 @@ class ByteTokenizer:
             self.special = {}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self._set_word_patterns(Tokenizer.from_file(path).pre_tokenizer)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the 32-bit ids of words
 
     def _set_word_patterns(self, cutter) -> None:
         """Characters younger than the tokenizers library are signs to it, whatever ``regex`` holds them for.
@@ -163,13 +163,13 @@ class ByteTokenizer:
             starts = np.r_[0, np.cumsum([len(b) for _, b in short])]
             text = np.frombuffer(b"".join(b for _, b in short), np.uint8)
             ids, at = merge(self.id_of_byte[text], starts[:-1], self.pairs)
-            ids, ends = ids.tolist(), np.searchsorted(at, starts).tolist()
-            self.known.update((w, tuple(ids[a:b])) for (w, _), a, b in zip(short, ends, ends[1:]))
+            ids, ends = ids.tobytes(), (np.searchsorted(at, starts) * ids.itemsize).tolist()
+            self.known.update((w, ids[a:b]) for (w, _), a, b in zip(short, ends, ends[1:]))
         for word, b in coded:
             if len(b) > BLOCK:
                 blocks = (b[i:i + BLOCK] for i in range(0, len(b), BLOCK))
-                self.known[word] = tuple(np.concatenate([*self.stream(blocks)]).tolist())
-        self.known.update((t, (i,)) for t, i in self.special.items())
+                self.known[word] = np.concatenate([*self.stream(blocks)]).tobytes()
+        self.known.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start, with the end of the last."""
@@ -182,7 +182,7 @@ class ByteTokenizer:
                     self.known.clear()
                 self._learn([w for w in words if w not in self.known])
             for i, words in group:
-                ids = np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+                ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
                 parts.append(ids)
                 counts[i + 1] += len(ids)
         return np.concatenate(parts), np.cumsum(counts)
@@ -227,7 +227,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                text = pa.array([None if ids is None else model.decode(ids) for ids in part.column("ids").to_pylist()], pa.string())
+                lists = part.column("ids")
+                ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+                text = pa.array([model.decode(ids[a:b]) if known else None for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, text], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

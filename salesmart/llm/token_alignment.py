@@ -68,6 +68,8 @@ class Aligner:
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     """Numbers of the A tokens whose end is also a B token's; both come in order and end at the same place."""
     last = len(a_ends) - 1
+    is_b_end = np.zeros(a_ends[last] + 1, bool)
+    is_b_end[b_ends] = True
     cuts = [np.array([last])]
     low, high = np.array([-1]), np.array([last])  # stretches between two cuts
     while len(low):
@@ -78,7 +80,7 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
             near = ((low + high) // 2)[:, None] + away
             inside = (near > low[:, None]) & (near < high[:, None])
             place = a_ends[np.where(inside, near, last)]
-            distance = np.where(inside & (b_ends[np.searchsorted(b_ends, place)] == place), np.abs(away), len(a_ends))
+            distance = np.where(inside & is_b_end[place], np.abs(away), len(a_ends))
             best = distance.argmin(axis=1)
             row = np.arange(len(low))
             hit = distance[row, best] < len(a_ends)
@@ -91,9 +93,9 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(cuts))
 
 
-def _distinct(numbers: np.ndarray, sort: str | None = None) -> np.ndarray:
+def _distinct(numbers: np.ndarray) -> np.ndarray:
     """Each number once, in order; sorting is several times faster here than the hashing of ``np.unique``."""
-    numbers = np.sort(numbers, kind=sort)
+    numbers = np.sort(numbers)
     return numbers[np.r_[True, numbers[1:] != numbers[:-1]][:len(numbers)]]
 
 
@@ -107,7 +109,9 @@ def _aligned(model: Aligner, texts: list[str]) -> tuple[list[np.ndarray], list[s
     b_last = np.searchsorted(b_ends, a_ends[a_last])
     strings, bounds = model.write(a, b, a_last, b_last), a_starts + b_starts
     groups = ["".join(strings[start:end])[:-1] for start, end in zip(bounds.tolist(), bounds[1:].tolist())]
-    places = _distinct(np.concatenate((a_ends, b_ends)), "stable")  # two tokens overlap in just one stretch between neighbouring ends
+    is_end = np.zeros(a_ends[-1] + 1, bool)
+    is_end[a_ends] = is_end[b_ends] = True
+    places = np.flatnonzero(is_end)  # two tokens overlap in just one stretch between neighbouring ends
     a_at, b_at = np.repeat(a.astype(np.int64), model.a_sizes[a]), np.repeat(b, model.b_sizes[b])  # the token of each byte
     pairs = a_at[places - 1] << 32 | b_at[places - 1]
     text_ends = np.r_[0, a_ends][a_starts]

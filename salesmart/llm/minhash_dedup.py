@@ -139,8 +139,12 @@ def sorted_runs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return checkpointed(documents.join(needed, "node").select("node", "text").mapInArrow(runs_of, "node long, runs binary"))
 
 
-def compared(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``pairs`` with the exact likeness of their word runs."""
+def compared(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
+    """``pairs`` with the exact likeness of their word runs, without those whose lengths rule out ``least``.
+
+    Two texts are at most as alike as the shorter is long beside the longer, so
+    the runs of such pairs needn't move.
+    """
 
     def compare(batches):
         for batch in batches:
@@ -154,14 +158,16 @@ def compared(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(out, pa.float64())], ["a", "b", "likeness"])
 
     side = lambda c: runs.select(F.col("node").alias(c), F.col("runs").alias(f"runs_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long, likeness double")
+    size_b = runs.select(F.col("node").alias("b"), F.length("runs").alias("size_b"))
+    alike = F.least(F.length("runs_a"), "size_b") / F.greatest(F.length("runs_a"), "size_b") >= least
+    return pairs.join(size_b, "b").join(side("a"), "a").where(alike).join(side("b"), "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long, likeness double")
 
 
 def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, sorted_runs: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b), a < b, that may still link different ``groups`` within bands of more nodes than leaders serve.
 
     With all runs ordered from rare to frequent, two texts of a likeness of
@@ -173,15 +179,16 @@ def pairs_beyond_leaders(nodes: DataFrame, groups: DataFrame, documents: DataFra
     """
 
     def single_runs(batches):
-        for batch in pieces(batches, "text", 1 << 20):
-            runs, owner = word_runs(*joined(batch.column("text")))
+        for batch in pieces(batches, "runs", 1 << 20):
+            runs, starts = joined(batch.column("runs"))
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(starts) // 8)
             yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner)), pa.array(runs.view(np.int64))], ["node", "run"])
 
     buckets = _grouped(nodes, groups).select("node", "component", F.explode("bands").alias("band"))
     apart = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     open_nodes = buckets.join(apart.where((F.col("n") > LEADERS + 1) & (F.col("low") < F.col("high"))), "band", "left_semi").select("node", "component").distinct()
     open_nodes = checkpointed(open_nodes)
-    runs = stored(documents.join(open_nodes, "node", "left_semi").select("node", "text").mapInArrow(single_runs, "node long, run long"))
+    runs = stored(sorted_runs.join(open_nodes, "node", "left_semi").select("node", "runs").mapInArrow(single_runs, "node long, run long"))
     ordered = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("n", "run"))).alias("runs"))
     rarest = F.slice("runs", F.lit(1), (F.size("runs") - F.ceil(F.size("runs") * least - 1e-6) + 1).cast("int"))
     keyed = stored(ordered.select("node", F.size("runs").alias("size"), F.posexplode(rarest).alias("place", "r")).where("r.n > 1")
@@ -208,10 +215,10 @@ def _groups(docs: DataFrame, least: float) -> DataFrame:
     banded, texts = nodes.where("bands IS NOT NULL").dropDuplicates(["node"]), own.withColumn("node", _own_id())
     pairs = checkpointed(candidate_pairs(banded.withColumn("component", F.col("node")), 1))
     runs = sorted_runs(pairs, texts)  # of all nodes that share a band, so of those in later pairs too
-    linked = lambda pairs: checkpointed(compared(pairs, runs).where(F.col("likeness") >= least).select("a", "b").distinct())
+    linked = lambda pairs: checkpointed(compared(pairs, runs, least).where(F.col("likeness") >= least).select("a", "b").distinct())
     links = linked(pairs)
     groups = connected_components(links)
-    for further in (lambda: candidate_pairs(_grouped(banded, groups), LEADERS), lambda: pairs_beyond_leaders(banded, groups, texts, least)):
+    for further in (lambda: candidate_pairs(_grouped(banded, groups), LEADERS), lambda: pairs_beyond_leaders(banded, groups, runs, least)):
         untried = checkpointed(further().join(pairs, ["a", "b"], "left_anti"))
         more = linked(untried)
         if not more.isEmpty():

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.minhash_dedup import candidate_pairs, near_duplicates, signatures, without_near_duplicates
+from salesmart.llm.minhash_dedup import candidate_pairs, compared, near_duplicates, signatures, without_near_duplicates
 
 DRAW = random.Random(3)
 WORDS = [f"word{i}" for i in range(3000)]
@@ -78,3 +78,9 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(200, 260)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 10 for i in range(10, 31)}, 100: 100, **{i: 100 for i in range(200, 260)}}
+
+
+def test_runs_of_texts_too_unlike_in_length_are_not_compared(spark):
+    runs = spark.createDataFrame([(n, bytearray(b"".join(i.to_bytes(8, "little") for i in range(size)))) for n, size in ((1, 10), (2, 8), (3, 7))], "node long, runs binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert {tuple(r) for r in compared(pairs, runs, 0.8).collect()} == {(1, 2, 0.8), (2, 3, 0.875)}

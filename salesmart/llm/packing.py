@@ -12,7 +12,8 @@ import bisect
 import json
 import string
 import zlib
-from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import pieces
-from .merges import Pairs, merge
+from .merges import SIDE_BY_SIDE, Pairs, merge
 from .storage import checkpointed
 
 SEPARATOR = 0
 #: Words whose tokens a worker remembers; then it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Tokens packed in one task: enough for full sequences, and as many at every size of the corpus.
 GROUP_TOKENS = 4 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+#: What a character is to ``WordTokens``; all from the end of ``KINDS`` on are like the last.
+BLANK, LETTER, SIGN, OTHER = range(4)
+KINDS = np.array([BLANK if c == " " else SIGN if c in string.punctuation else LETTER if c.isalpha() and c != "\u0130" else OTHER
+                  for c in map(chr, range(0x250))] + [OTHER], np.uint8)
+
 
 class WordTokens:
     """Token ids of texts, as a byte-level merge tokenizer with word ends gives them, from a store of words seen before.
 
     The tokenizer never joins across white space, so a text's ids are those of
-    its parts between blanks, one after the other. New words of Latin letters
-    are merged together on arrays, all others go to the tokenizer. Ids are
-    little-endian unsigned 32-bit bytes.
+    its parts between blanks, one after the other. Short new words of Latin
+    letters, with or without signs behind them, are merged together on arrays,
+    all others go to the tokenizer. Ids are little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, path: str):
@@ -61,38 +67,51 @@ class WordTokens:
                 for e in self.tokenizer.encode_batch_fast(words[k:k + 10_000], add_special_tokens=False)]
 
     def by_merges(self, words: list[str]) -> list[bytes]:
-        parts = [w.encode() for w in words]
-        ends = np.cumsum([len(p) for p in parts])
-        text = np.frombuffer(b"".join(parts), np.uint8)
+        """Letters and the signs behind them are merged apart; so is the blank after each word, which is then left out."""
+        text = np.frombuffer((" ".join(words) + " ").lower().encode(), np.uint8)
+        kinds = np.where(text < 128, KINDS[text], LETTER)
+        ends = np.flatnonzero(kinds[1:] != kinds[:-1])
         symbols = self.inside[text]
-        symbols[ends - 1] = self.last[text[ends - 1]]
-        ids, at = merge(symbols, np.r_[0, ends[:-1]], self.pairs)
-        cuts = (4 * np.searchsorted(at, np.r_[0, ends])).tolist()
+        symbols[ends] = self.last[text[ends]]
+        ids, at = merge(symbols, np.r_[0, ends + 1], self.pairs)
+        blanks = (4 * np.searchsorted(at, np.flatnonzero(kinds == BLANK))).tolist()
         ids = ids.astype("<u4").tobytes()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return [ids[a:b] for a, b in zip([0, *(b + 4 for b in blanks)], blanks)]
 
     def learn(self, words: list[str]) -> None:
-        latin, other = {}, []
-        for w in words:
-            stem = w.rstrip(string.punctuation)
-            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0250" and "\u0130" not in stem):
-                latin[w] = stem.lower(), w[len(stem):]
-            else:
-                other.append(w)
-        other += {tail for _, tail in latin.values()} - self.known.keys()
-        self.known.update(zip(other, self.by_tokenizer(other)))
-        if latin:
-            stems = list({stem for stem, _ in latin.values()})
-            ids = dict(zip(stems, self.by_merges(stems)))
-            self.known.update((w, ids[stem] + self.known[tail]) for w, (stem, tail) in latin.items())
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        """Remembers the ids of new words, none of them empty or with a blank."""
+        if not words:
+            return
+        kinds = KINDS[np.minimum(np.frombuffer((" ".join(words) + " ").encode("utf-32-le"), "<u4"), len(KINDS) - 1)]
+        odd = kinds == OTHER
+        odd[1:] |= (kinds[1:] == LETTER) & (kinds[:-1] == SIGN)
+        ends = np.flatnonzero(kinds == BLANK)
+        starts = np.r_[0, ends[:-1] + 1]
+        odd = np.logical_or.reduceat(odd, starts) | (ends - starts > SIDE_BY_SIDE)
+        for chosen, ids_of in ((odd, self.by_tokenizer), (~odd, self.by_merges)):
+            if chosen.any():
+                some = list(compress(words, chosen.tolist()))
+                self.known.update(zip(some, ids_of(some)))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null one has none."""
+        import pyarrow.compute as pc
+
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        self.learn(list(set().union(*words) - self.known.keys()))
-        for ws in words:
-            yield b"".join([self.known[w] for w in ws])
+        self.learn([w for w in distinct if w not in self.known])
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        ends = np.r_[0, np.cumsum(words.value_lengths().to_numpy())]
+        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), ids), pa.scalar(b"", ids.type)).to_pylist()
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of a worker, which keeps the words that its earlier tasks have seen."""
+    return WordTokens(path)
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, most: int) -> DataFrame:
@@ -102,10 +121,10 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, most: int) -> DataFram
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         for batch in pieces(batches, "text"):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text"))):
                 ids += SEPARATOR.to_bytes(4, "little")
                 rows += [(doc_id, i, i * most, len(part) // 4, zlib.crc32(part))
                          for i, part in enumerate(ids[k:k + 4 * most] for k in range(0, len(ids), 4 * most))]

@@ -4,9 +4,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from salesmart.llm.packing import Lengths, pack, pack_documents
+from salesmart.llm.packing import Lengths, pack, pack_documents, word_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["A plain sentence, isn't it?", "", None, "İstanbul Ünïcode's naïve… «à» 12ab ΣΑΣ", "one two three " * 40, "\x1cq z 日本", "x" * 300]
@@ -33,6 +34,24 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(documents):
     assert len(places) <= sum(r.length for r in got) / most + 2
 
 
+def test_ids_of_mixed_signs_are_the_tokenizers():
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(PATH)
+    parts = ["the", "ING", "'s", "'", "<|endoftext|>", "<|", "|>", ".", ",", "(", " ", "  ", "\t", "\n", "\r", "\x1c", "\x85", "\u00a0", "\u2003",
+             "İ", "Σ", "ΑΣ", "é", "\u0301", "\u0338", "=", "×", "÷", "µ", "Ⱥ", "ɐ", "12", "²", "日本", "\x00", "_", *map(chr, range(0xC0, 0x250))]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]  # made up for the test
+    got = word_tokens(PATH).encode(pa.array([None, *texts]))
+    assert got == [b"", *(np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False))]
+
+
+def test_a_worker_learns_a_word_once_and_merges_plain_ones_itself(monkeypatch):
+    asked = []
+    monkeypatch.setattr(word_tokens(PATH), "known", {"": b""})
+    monkeypatch.setattr(word_tokens(PATH), "by_tokenizer", lambda words: asked.extend(words) or [b""] * len(words))
+    for _ in range(2):
+        word_tokens(PATH).encode(pa.array(["Plain words, naïve ones... and 1st", "words, 1st", "-" * 99]))
+    assert asked == ["1st", "-" * 99]
+
+
 def test_two_documents_fill_a_gap_best():
     left = Lengths(np.array([3, 3, 5, 8, 9]))
     assert left.best_two(12, 9) == (3, 9)
